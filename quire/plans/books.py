@@ -13,6 +13,7 @@ from quire.operators.clusters import connected_components
 from quire.plans import landing_csv, merge, publish
 from quire.session import fresh_dir
 from quire.sources import listing, search
+from quire.sources.pages import nav_link_records
 from quire.sources.tables import read_table
 
 DEFAULT_SEARCH_URL = "https://openlibrary.org/search.json"
@@ -168,3 +169,9 @@ def book_edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.select("work_key", "cluster", "cluster_size")
 
 
+
+
+# --- shared web pages ------------------------------------------------------
+
+def html_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nav_link_records(_t(spark, data_dir, "pages"))

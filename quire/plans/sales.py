@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import revenue, transactions as tx
-from quire.plans import merge, publish, sinks
+from quire.plans import landing_csv, merge, publish, sinks
 from quire.session import fresh_dir
 from quire.sources.tables import read_table
 
@@ -110,6 +110,5 @@ def merge_transactions_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export's five columns as header CSV and read it back."""
-    from quire.plans import landing_csv
     out = fresh_dir(spark, "transactions_csv")
     return landing_csv.land_transactions(_txn(spark, data_dir), out)
