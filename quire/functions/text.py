@@ -14,10 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Java regular expressions; (?U) makes \s match all Unicode white space,
-# including tab and no-break space.
-_WS_RUN = r"(?U)\s+"
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 # A price value: optional minus, digits, optionally a point and digits.
 _PRICE_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
 # A card price: digits, optionally a point and digits (no sign, no grouping).
@@ -31,13 +34,19 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(_c(col), _OUTER_WS, "")
+    """Remove Unicode white space at both ends (a character-set trim, no regex)."""
+    return F.trim(_c(col), F.lit(WHITE_SPACE))
 
 
 def squash_ws(col: Column | str) -> Column:
-    """Collapse each run of Unicode white space to one space and trim the ends."""
-    return F.trim(F.regexp_replace(_c(col), _WS_RUN, " "))
+    """Collapse each run of Unicode white space to one space and trim the ends.
+
+    Every white-space character is first mapped to a plain space with
+    ``translate`` (a character map), so the only regular expression left is
+    the cheap one that collapses runs of spaces.
+    """
+    spaced = F.translate(_c(col), WHITE_SPACE, " " * len(WHITE_SPACE))
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
 def name_key(col: Column | str) -> Column:

@@ -5,6 +5,13 @@ which projects five narrow columns right after the scan, so only the product,
 price, quantity and date columns are read. Aggregations are hash aggregates
 with map-side partial aggregation: the hot product (a tenth of all rows) is
 reduced to one row per task before any shuffle.
+
+The text rules (price, date and name parsing) are the costly part of these
+plans. They are evaluated once per row: rows that do not count are kept out
+by conditional aggregates, and groups that hold no counted row are dropped
+after the aggregation with a condition over an aggregate, which the
+optimizer cannot push back below it. A filter on the derived columns would
+be pushed under the projection and evaluate every rule a second time.
 """
 
 from __future__ import annotations
@@ -13,26 +20,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import date_value, line_total, product_key
-from quire.operators.transactions import revenue_lines
+from quire.operators.transactions import counted, revenue_lines
+
+
+def _only_counted_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Drop groups without counted rows or with a null key. The condition
+    reads the aggregate ``lines``, so it stays above the aggregation."""
+    valid = F.lit(True)
+    for k in keys:
+        valid = valid & F.col(k).isNotNull()
+    return df.where(F.when(F.col("lines") > 0, valid).otherwise(F.lit(False)))
 
 
 def monthly_product_revenue(txn: DataFrame) -> DataFrame:
     """Revenue, units and lines per (year, month, product key)."""
-    return (revenue_lines(txn).groupBy("year", "month", "product").agg(
-        F.sum("total").alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count(F.lit(1)).cast("bigint").alias("lines")))
+    ok = counted()
+    agg = revenue_lines(txn).groupBy("year", "month", "product").agg(
+        F.sum(F.when(ok, F.col("total"))).alias("revenue"),
+        F.sum(F.when(ok, F.col("quantity"))).cast("bigint").alias("units"),
+        F.count(F.when(ok, F.lit(1))).cast("bigint").alias("lines"))
+    return _only_counted_groups(agg, "year", "month", "product")
 
 
 def daily_revenue(txn: DataFrame) -> DataFrame:
     """Revenue, lines and distinct product keys per sale date."""
     rows = txn.select(date_value("date").alias("date"), line_total("price", "quantity"),
                       product_key("product").alias("product"))
-    return (rows.where(F.col("total").isNotNull() & F.col("date").isNotNull())
-            .groupBy("date").agg(
-                F.sum("total").alias("revenue"),
-                F.count(F.lit(1)).cast("bigint").alias("lines"),
-                F.count_distinct("product").cast("bigint").alias("products")))
+    ok = F.col("total").isNotNull()
+    agg = rows.groupBy("date").agg(
+        F.sum("total").alias("revenue"),
+        F.count(F.when(ok, F.lit(1))).cast("bigint").alias("lines"),
+        F.count_distinct(F.when(ok, F.col("product"))).cast("bigint").alias("products"))
+    return _only_counted_groups(agg, "date")
 
 
 def top_products_by_month(txn: DataFrame, k: int = 10) -> DataFrame:
@@ -50,15 +69,19 @@ def top_products_by_month(txn: DataFrame, k: int = 10) -> DataFrame:
 
 
 def revenue_rollup(txn: DataFrame) -> DataFrame:
-    """Revenue and lines at product, month, year and grand-total level."""
+    """Revenue and lines at product, month, year and grand-total level.
+
+    The rollup runs over the monthly table (one row per month and product),
+    so its four-fold expansion touches pre-aggregated rows, not raw lines.
+    """
     level = (F.when(F.grouping_id() == 0, "product")
              .when(F.grouping_id() == 1, "month")
              .when(F.grouping_id() == 3, "year")
              .otherwise("all"))
-    return (revenue_lines(txn).rollup("year", "month", "product").agg(
+    return (monthly_product_revenue(txn).rollup("year", "month", "product").agg(
         level.alias("level"),
-        F.sum("total").alias("revenue"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"))
+        F.sum("revenue").alias("revenue"),
+        F.sum("lines").cast("bigint").alias("lines"))
         .select("level", "year", "month", "product", "revenue", "lines"))
 
 
@@ -78,15 +101,15 @@ def heavy_products(txn: DataFrame, min_share: float = 0.01) -> DataFrame:
     no error); the total N is a one-row aggregate joined back by broadcast,
     whose size is one row by construction.
     """
-    keyed = txn.select(product_key("product").alias("product")).where(
-        F.col("product").isNotNull())
-    counts = keyed.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total")).withColumn("one", F.lit(1))
+    counts = (txn.select(product_key("product").alias("product"))
+              .groupBy("product").agg(F.count(F.lit(1)).alias("lines")))
+    counts = _only_counted_groups(counts, "product")
+    total = counts.agg(F.sum("lines").alias("total")).withColumn("one", F.lit(1))
     return (counts.withColumn("one", F.lit(1))
             .join(F.broadcast(total), "one")
-            .where(F.col("n") >= F.col("total") * F.lit(min_share))
-            .select("product", F.col("n").cast("double").alias("approx_rows"),
-                    (F.col("n") / F.col("total")).alias("share")))
+            .where(F.col("lines") >= F.col("total") * F.lit(min_share))
+            .select("product", F.col("lines").cast("double").alias("approx_rows"),
+                    (F.col("lines") / F.col("total")).alias("share")))
 
 
 def monthly_distinct_txns(txn: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -94,6 +117,7 @@ def monthly_distinct_txns(txn: DataFrame, rsd: float = 0.005) -> DataFrame:
     d = date_value("date")
     rows = txn.select(F.year(d).cast("int").alias("year"),
                       F.month(d).cast("int").alias("month"), "txn_id")
-    return (rows.where(F.col("year").isNotNull())
-            .groupBy("year", "month")
-            .agg(F.approx_count_distinct("txn_id", rsd).cast("double").alias("approx_ids")))
+    agg = rows.groupBy("year", "month").agg(
+        F.approx_count_distinct("txn_id", rsd).cast("double").alias("approx_ids"),
+        F.count(F.lit(1)).alias("lines"))
+    return _only_counted_groups(agg, "year", "month").drop("lines")

@@ -37,19 +37,23 @@ def enrich(txn: DataFrame) -> DataFrame:
 
 
 def revenue_lines(txn: DataFrame) -> DataFrame:
-    """Rows counted by the revenue reports: (year, month, product key, total,
-    quantity, date value), leaving out rows with a null total, an invalid date
-    or no product key. Repeated rows count as given."""
+    """Rows the revenue reports count, with their derived values: (year,
+    month, product key, total, quantity). Rows with a null total, an invalid
+    date or no product key keep null values here; :func:`counted` tells
+    them apart. Repeated rows count as given."""
     d = date_value("date")
-    rows = txn.select(
+    return txn.select(
         F.year(d).cast("int").alias("year"),
         F.month(d).cast("int").alias("month"),
         product_key("product").alias("product"),
         line_total("price", "quantity"),
         F.col("quantity"),
     )
-    return rows.where(F.col("total").isNotNull() & F.col("year").isNotNull()
-                      & F.col("product").isNotNull())
+
+
+def counted() -> Column:
+    """Condition of a row counted by the revenue reports."""
+    return F.col("total").isNotNull() & F.col("year").isNotNull() & F.col("product").isNotNull()
 
 
 def _rules() -> list[tuple[str, Column]]:

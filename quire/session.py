@@ -15,7 +15,7 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _shipped: set[int] = set()
@@ -115,3 +115,16 @@ def _local(path: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, empty output folder for one run of a job."""
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over the cluster's cores before a CPU-heavy Python
+    stage, but only when it arrives in fewer partitions than there are cores
+    (a small table stored as one or two row groups). Large inputs already
+    have enough partitions and are left alone, so they pay no shuffle."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import csv_text
 from quire.functions.text import last_segment, path_segment, strip_ws
-from quire.session import ship_package
+from quire.session import ship_package, spread
 
 CONSOLIDATED_COLUMNS = [
     "id", "product", "price", "quantity", "date", "book_title", "title", "availability",
@@ -115,7 +115,8 @@ def csv_records(files: DataFrame, columns: list[str]) -> DataFrame:
     record number in its file, header not counted."""
     ship_package(files.sparkSession)
     ddl = ", ".join(["file_id bigint", "record int"] + [f"`{c}` string" for c in columns])
-    return files.select("file_id", "content").mapInArrow(_aligned_batches(list(columns)), ddl)
+    return spread(files.select("file_id", "content")).mapInArrow(
+        _aligned_batches(list(columns)), ddl)
 
 
 def consolidated(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.html import product_cards
 from quire.functions.text import card_price, url_site
-from quire.session import ship_package
+from quire.session import ship_package, spread
 
 RAW_CARD_SCHEMA = "page_id bigint, pos int, title string, price_text string, has_price boolean"
 
@@ -46,7 +46,7 @@ def raw_cards(pages: DataFrame) -> DataFrame:
     """Raw card fields of listing fetches with status 200 and a body."""
     ship_package(pages.sparkSession)
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", "html")
-    return ok.mapInArrow(_cards_batches, RAW_CARD_SCHEMA)
+    return spread(ok).mapInArrow(_cards_batches, RAW_CARD_SCHEMA)
 
 
 def cards(pages: DataFrame) -> DataFrame:

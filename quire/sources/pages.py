@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.html import nav_links
 from quire.functions.text import squash_ws
-from quire.session import ship_package
+from quire.session import ship_package, spread
 
 _SCHEMA = pa.schema([("page_id", pa.int64()), ("pos", pa.int32()),
                      ("href", pa.string()), ("text", pa.string())])
@@ -36,6 +36,6 @@ def nav_link_records(pages: DataFrame) -> DataFrame:
     order: (page_id, pos, href, text), text with white space runs made one
     space and ends trimmed."""
     ship_package(pages.sparkSession)
-    raw = pages.select("page_id", "html").mapInArrow(
+    raw = spread(pages.select("page_id", "html")).mapInArrow(
         _links_batches, "page_id bigint, pos int, href string, text string")
     return raw.select("page_id", "pos", "href", squash_ws("text").alias("text"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import spread
+
 DOC_FIELDS = ("key string, title string, author_name array<string>, "
               "first_publish_year int, isbn array<string>, publisher array<string>, "
               "language array<string>, edition_count int")
@@ -28,9 +30,9 @@ def is_json_object(parsed: Column, body: Column) -> Column:
     """True when the body is one complete JSON object (outer white space
     allowed): it parsed as an object with no corrupt-record text, and nothing
     follows its closing brace."""
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
+    tail_trimmed = F.rtrim(body, F.lit(" \t\n\r"))
     return F.coalesce(parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
-                      & trimmed.endswith("}"), F.lit(False))
+                      & tail_trimmed.endswith("}"), F.lit(False))
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
@@ -41,7 +43,8 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     (200 but not one complete JSON object), no_docs (docs absent, null or
     empty), else ok.
     """
-    out = responses.withColumn("_parsed", F.when(F.col("status") == 200, parse_body(F.col("body"))))
+    out = spread(responses).withColumn(
+        "_parsed", F.when(F.col("status") == 200, parse_body(F.col("body"))))
     out = out.withColumn(
         "_ok_json", (F.col("status") == 200) & is_json_object(F.col("_parsed"), F.col("body")))
     out = out.withColumn("_docs", F.when(F.col("_ok_json"), F.col("_parsed").getField("docs")))
@@ -65,10 +68,18 @@ def response_validation(responses: DataFrame) -> DataFrame:
 
 def docs(responses: DataFrame) -> DataFrame:
     """One row per document of each ok response, in order, pos from 1, with
-    the response's id, term and request time."""
-    ok = parsed_responses(responses).where(F.col("outcome") == "ok")
-    return ok.select("response_id", "term_id", "requested_at",
-                     F.posexplode("docs").alias("pos0", "doc")).select(
+    the response's id, term and request time.
+
+    ``docs`` is null for every response that is not ok. The outer explode is
+    deliberate: a plain explode lets the optimizer infer a ``size(docs) > 0``
+    filter and push it below the parse, where it would expand ``from_json``
+    several times per row. Dropping the outer explode's empty rows above the
+    generator keeps the parse to one evaluation per response.
+    """
+    ok = parsed_responses(responses)
+    exploded = ok.select("response_id", "term_id", "requested_at",
+                         F.posexplode_outer("docs").alias("pos0", "doc"))
+    return exploded.where(F.col("pos0").isNotNull()).select(
         "response_id", "term_id", "requested_at",
         (F.col("pos0") + 1).cast("int").alias("pos"), "doc")
 
