@@ -85,7 +85,7 @@ def validate_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "publish_transactions")
     return publish.publish_transactions(_txn(spark, data_dir), f"{root}/sales",
-                                        sinks.derby_table(root, "transactions"))
+                                        sinks.CatalogTable("transactions", f"{root}/serving/transactions"))
 
 
 def backfill_transaction_month(spark: SparkSession, data_dir: str,

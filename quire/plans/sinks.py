@@ -105,13 +105,11 @@ def read_optional_parquet(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 @dataclass
-class ServingTable:
-    """A JDBC table that published data replaces whole.
-
-    ``url`` and ``properties`` are those of the target database (for example
-    PostgreSQL, or an embedded Derby database in tests); ``partitions``
-    bounds the number of concurrent connections.
-    """
+class JdbcTable:
+    """A table in a serving database reached over JDBC (for example
+    PostgreSQL), replaced whole by each publish. ``url`` and ``properties``
+    are those of the target database; ``partitions`` bounds the number of
+    concurrent connections."""
 
     url: str
     table: str
@@ -129,8 +127,20 @@ class ServingTable:
         return spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
 
 
-def derby_table(folder: str, table: str) -> ServingTable:
-    """An embedded (in-process) Derby database under ``folder``: a stand-in
-    serving database that needs no server."""
-    return ServingTable(url=f"jdbc:derby:{folder}/serving;create=true", table=table,
-                        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+@dataclass
+class CatalogTable:
+    """A table in the Spark catalog, stored as Parquet at ``path`` and
+    replaced whole by each publish; readers query it by name."""
+
+    name: str
+    path: str
+
+    def replace(self, df: DataFrame) -> None:
+        df.write.mode("overwrite").format("parquet").option("path", self.path) \
+            .saveAsTable(self.name)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.name)
+
+
+ServingTable = JdbcTable | CatalogTable

@@ -44,9 +44,9 @@ def test_name_key_folds_case_and_unicode_space(spark):
 
 
 def test_title_key_normalises_to_nfc(spark):
-    composed, decomposed = "Café  Noir", "Café noir"
+    composed, decomposed = "Caf\u00e9  Noir", "Cafe\u0301 noir"
     got = _one(spark, text.title_key, [composed, decomposed])
-    assert got[0] == got[1] == "café noir"
+    assert got[0] == got[1] == "caf\u00e9 noir"
 
 
 def test_card_price_cleaning(spark):

@@ -59,3 +59,53 @@ def test_job_matches_reference_sql(spark, name, folder):
     cols, rows = compare.duck_rows(data, sql)
     ignore = ("snapshot",) if name == "snapshot_sales_table" else ()
     compare.assert_same_bag(got, cols, rows, ignore=ignore)
+
+
+def test_publish_replaces_serving_table_and_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quire.plans import publish, sinks
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    txn = spark.read.parquet(os.path.join(data, "txn_input.parquet"))
+    serving = sinks.CatalogTable("transactions_test", str(tmp_path / "serving"))
+    # A first, smaller publish; the second must replace it whole.
+    publish.publish_transactions(txn.where("line_no <= 3"), str(tmp_path / "sales"), serving)
+    out = publish.publish_transactions(txn, str(tmp_path / "sales"), serving)
+    assert out.count() == txn.count() == serving.read(spark).count()
+    assert out.where(F.col("year").isNull()).count() > 0
+    years = {p.name for p in (tmp_path / "sales").iterdir() if p.name.startswith("year=")}
+    assert "year=__HIVE_DEFAULT_PARTITION__" in years
+    plan = out.where("year = 2024 and month = 6")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_backfill_replaces_one_partition_only(spark, tmp_path):
+    from quire.plans import publish
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    txn = spark.read.parquet(os.path.join(data, "txn_input.parquet"))
+    path = str(tmp_path / "sales")
+    publish.publish_transactions(txn, path, None)
+    before = {p.name: sorted(os.listdir(p)) for p in (tmp_path / "sales" / "year=2024").iterdir()}
+    publish.backfill_month(txn.where("quantity > 1"), path, 2024, 6)
+    after = {p.name: sorted(os.listdir(p)) for p in (tmp_path / "sales" / "year=2024").iterdir()}
+    assert {k: v for k, v in before.items() if k != "month=6"} == \
+        {k: v for k, v in after.items() if k != "month=6"}
+    # An empty month: its partition disappears, the others stay.
+    publish.backfill_month(txn.where("false"), path, 2024, 6)
+    rows = spark.read.parquet(path)
+    assert rows.where("year = 2024 and month = 6").count() == 0
+    assert rows.where("year = 2024 and month = 5").count() > 0
+
+
+def test_snapshot_same_stamp_replaces_and_other_stamp_adds(spark, tmp_path):
+    from quire.plans import publish
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    orders = spark.read.parquet(os.path.join(data, "book_orders.parquet"))
+    path = str(tmp_path / "snaps")
+    publish.snapshot_orders(orders, path, "20240101_000000")
+    publish.snapshot_orders(orders, path, "20240102_000000")
+    publish.snapshot_orders(orders, path, "20240102_000000")
+    assert publish.snapshot_orders(orders.where("false"), path, "20240103_000000") is None
+    assert publish.snapshot_orders(None, path, "20240103_000000") is None
+    counts = {r[0]: r[1] for r in spark.read.parquet(path).groupBy("snapshot").count().collect()}
+    assert counts == {"20240101_000000": orders.count(), "20240102_000000": orders.count()}
