@@ -1,45 +1,85 @@
-"""Connected components of a bipartite graph, as Spark joins.
-
-Nodes (e.g. works) are linked through shared values (e.g. ISBNs). Each round
-every link value takes the least label of its nodes, every node takes the
-least label of its links, and then each node also takes its label's label
-(pointer jumping), which shortens long chains. Labels only decrease, so the
-loop stops when a round changes nothing. Every round's labels are
-checkpointed to cut the lineage, so the plan stays small however many rounds
-a long chain needs. The driver receives one count per round, never rows.
-
-Hot link values (one ISBN shared by very many works) are handled by the
-partial ``min`` aggregation before each shuffle.
+"""Connected components as Spark joins: the alternating large-star /
+small-star algorithm (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014).
+
+Nodes (e.g. works) are linked through shared values (e.g. ISBNs). Each link
+value first becomes a star: every node holding it is joined to the least
+node holding it, so no clique of pairs is ever built. The node-to-node edges
+are then rewritten, round after round:
+
+* large star: every node u points each larger neighbour to the least node
+  among u and its neighbours;
+* small star: every node u points itself and its smaller neighbours to the
+  least of them.
+
+Both steps keep each component connected and move edges toward its least
+node; when a round changes no edge, every component is a star around its
+least node. The number of rounds grows with the logarithm of the component
+size, not with its diameter, so long chains of shared ISBNs converge
+quickly. Each round's edges are checkpointed to cut the lineage; the driver
+receives one count per round, never rows. Hot nodes (one ISBN on very many
+works) are handled by the partial ``min`` aggregations before each shuffle
+and by adaptive skew handling of the joins.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    sym = _both_ways(e)
+    least = sym.groupBy("u").agg(F.min("v").alias("m"))
+    least = least.select("u", F.least("m", "u").alias("m"))
+    return (sym.join(least, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    low = _both_ways(e).where(F.col("v") <= F.col("u"))
+    least = low.groupBy("u").agg(F.min("v").alias("m"))
+    to_least = low.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    self_to_least = least.select("u", F.col("m").alias("v"))
+    return to_least.unionByName(self_to_least)
+
+
+def _normal(e: DataFrame) -> DataFrame:
+    """Edges without self-loops, each once, as (larger, smaller)."""
+    return (e.where(F.col("u") != F.col("v"))
+            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+
 
 def connected_components(edges: DataFrame, node: str, link: str,
-                         max_rounds: int = 1000) -> DataFrame:
-    """(node, cluster, cluster_size): cluster is the least node of its
-    component (string order), cluster_size the number of nodes in it."""
-    e = edges.select(node, link).distinct().checkpoint()
-    labels = e.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        link_min = (e.join(labels, node).groupBy(link)
-                    .agg(F.min("label").alias("label")))
-        stepped = (e.join(link_min, link).groupBy(node)
-                   .agg(F.min("label").alias("label")))
-        jumped = (stepped.alias("a")
-                  .join(stepped.alias("b"), F.col("a.label") == F.col(f"b.{node}"), "left")
-                  .select(F.col(f"a.{node}").alias(node),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), node)
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+                         max_rounds: int = 200) -> DataFrame:
+    """(node, cluster, cluster_size) for every node of ``edges`` (pairs of
+    node and link value): cluster is the least node of its component in
+    string order, cluster_size the number of nodes in it."""
+    pairs = edges.select(node, link).distinct().checkpoint()
+    center = pairs.groupBy(link).agg(F.min(node).alias("_c"))
+    e = _normal(pairs.join(center, link).select(F.col(node).alias("u"), F.col("_c").alias("v")))
+    e = e.checkpoint()
+    for rounds in range(1, max_rounds + 1):
+        nxt = _normal(_small_star(_normal(_large_star(e)))).checkpoint()
+        diff = (nxt.withColumn("_n", F.lit(True))
+                .join(e.withColumn("_o", F.lit(True)), ["u", "v"], "full_outer")
+                .where(F.col("_n").isNull() | F.col("_o").isNull()))
+        changed = diff.limit(1).count() > 0
+        e = nxt
+        log.info("connected components: round %d, edges changed: %s", rounds, changed)
+        if not changed:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select(node, F.col("label").alias("cluster"), "cluster_size"))
+    # Converged: every edge is (member, least node of its component).
+    nodes = pairs.select(F.col(node).alias("u")).distinct()
+    labels = (nodes.join(e, "u", "left")
+              .select(F.col("u").alias(node), F.coalesce("v", "u").alias("cluster")))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
+    return labels.join(sizes, "cluster").select(node, "cluster", "cluster_size")

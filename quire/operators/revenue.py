@@ -112,8 +112,13 @@ def heavy_products(txn: DataFrame, min_share: float = 0.01) -> DataFrame:
                     (F.col("lines") / F.col("total")).alias("share")))
 
 
-def monthly_distinct_txns(txn: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct txn_id per sale month (HyperLogLog++)."""
+def monthly_distinct_txns(txn: DataFrame, rsd: float = 0.0075) -> DataFrame:
+    """Estimated distinct txn_id per sale month (HyperLogLog++).
+
+    ``rsd`` 0.0075 gives 2^15 registers per month (a standard error of about
+    0.6%), so the estimate is within 2% of the exact count far more often
+    than 95% of the time, with small, fixed-size per-task buffers.
+    """
     d = date_value("date")
     rows = txn.select(F.year(d).cast("int").alias("year"),
                       F.month(d).cast("int").alias("month"), "txn_id")
