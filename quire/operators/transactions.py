@@ -75,20 +75,29 @@ def distinct_lines(txn: DataFrame) -> DataFrame:
     return txn.dropDuplicates(["source_file", "line_no"])
 
 
+def with_reasons(txn: DataFrame) -> DataFrame:
+    """Rows with ``reasons``: the names of the rules they fail, sorted."""
+    return txn.withColumn("reasons", sorted_reasons(*_rules()))
+
+
 def validate_lines(txn: DataFrame) -> DataFrame:
     """Distinct lines with ``reasons``: the failing rule names, sorted."""
-    return distinct_lines(txn).withColumn("reasons", sorted_reasons(*_rules()))
+    return with_reasons(distinct_lines(txn))
 
 
-def quarantine(validated: DataFrame) -> DataFrame:
-    """Lines failing at least one rule, as (source_file, line_no, txn_id, reasons)."""
-    return (validated.where(F.size("reasons") > 0)
-            .select("source_file", "line_no", "txn_id", "reasons"))
+def quarantine(txn: DataFrame) -> DataFrame:
+    """Distinct lines failing at least one rule, as (source_file, line_no,
+    txn_id, reasons). Copies of a line fail alike, so failing rows are
+    selected first and only they are de-duplicated."""
+    failing = with_reasons(txn).where(F.size("reasons") > 0)
+    return (failing.select("source_file", "line_no", "txn_id", "reasons")
+            .dropDuplicates(["source_file", "line_no"]))
 
 
-def valid_lines(validated: DataFrame) -> DataFrame:
-    """Lines passing every rule, with the export's columns."""
-    return validated.where(F.size("reasons") == 0).select(*TXN_COLUMNS)
+def valid_lines(txn: DataFrame) -> DataFrame:
+    """Distinct lines passing every rule, with the export's columns."""
+    passing = with_reasons(txn).where(F.size("reasons") == 0).select(*TXN_COLUMNS)
+    return distinct_lines(passing)
 
 
 def lateness_days(txn: DataFrame) -> DataFrame:
@@ -101,11 +110,16 @@ def lateness_days(txn: DataFrame) -> DataFrame:
 
 def late_rows(txn: DataFrame) -> DataFrame:
     """Distinct lines whose valid sale date lies more than one day before the
-    day they landed."""
-    return (lateness_days(distinct_lines(txn))
-            .where(F.col("lateness_days") > 1)
+    day they landed.
+
+    Copies of a line are verbatim, so late lines are selected first and only
+    they are de-duplicated: the shuffle carries the few late rows, not the
+    whole export.
+    """
+    late = (lateness_days(txn).where(F.col("lateness_days") > 1)
             .select("source_file", "line_no", "txn_id", "sale_date", "landed_at",
                     "lateness_days"))
+    return late.dropDuplicates(["source_file", "line_no"])
 
 
 def file_quality(txn: DataFrame) -> DataFrame:
@@ -148,14 +162,22 @@ def file_quality(txn: DataFrame) -> DataFrame:
 
 def id_versions(txn: DataFrame) -> DataFrame:
     """Transaction ids delivered with at least two distinct contents
-    (product, price, quantity, date; nulls equal to nulls)."""
+    (product, price, quantity, date; nulls equal to nulls).
+
+    Copies of a line are collapsed first (one row per file line); the
+    per-id aggregate then needs a single distinct count, which Spark plans
+    as two hash aggregates instead of expanding every row per distinct.
+    """
     content = F.struct("product", "price", "quantity", "date")
-    per_id = txn.groupBy("txn_id").agg(
-        F.count_distinct(content).alias("versions"),
-        F.count_distinct("source_file", "line_no").alias("lines"),
+    per_line = txn.groupBy("txn_id", "source_file", "line_no").agg(
+        F.first(content).alias("content"),
         F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
-    )
+        F.max("landed_at").alias("last_landed"))
+    per_id = per_line.groupBy("txn_id").agg(
+        F.count_distinct("content").alias("versions"),
+        F.count(F.lit(1)).alias("lines"),
+        F.min("first_landed").alias("first_landed"),
+        F.max("last_landed").alias("last_landed"))
     return per_id.where(F.col("versions") >= 2).select(
         "txn_id", F.col("versions").cast("bigint"), F.col("lines").cast("bigint"),
         "first_landed", "last_landed")

@@ -72,13 +72,13 @@ def validate_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid lines to a clean table and failing lines, with reasons,
     to a quarantine table; return the quarantine table read back.
 
-    The validation is computed once into a checkpoint, so the two tables
-    are split from one materialised result, not from two scans.
+    Rows are split by the rules before de-duplication, so each table's
+    shuffle carries only its own rows and nothing is materialised twice.
     """
     root = fresh_dir(spark, "transaction_validation")
-    validated = tx.validate_lines(_txn(spark, data_dir)).checkpoint()
-    sinks.write_parquet(tx.valid_lines(validated), f"{root}/valid")
-    sinks.write_parquet(tx.quarantine(validated), f"{root}/quarantine")
+    txn = _txn(spark, data_dir)
+    sinks.write_parquet(tx.valid_lines(txn), f"{root}/valid")
+    sinks.write_parquet(tx.quarantine(txn), f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
 

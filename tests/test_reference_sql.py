@@ -109,3 +109,13 @@ def test_snapshot_same_stamp_replaces_and_other_stamp_adds(spark, tmp_path):
     assert publish.snapshot_orders(None, path, "20240103_000000") is None
     counts = {r[0]: r[1] for r in spark.read.parquet(path).groupBy("snapshot").count().collect()}
     assert counts == {"20240101_000000": orders.count(), "20240102_000000": orders.count()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_valid_and_quarantined_lines_partition_all_lines(spark, folder):
+    from quire.operators import transactions as tx
+    txn = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "txn_input.parquet"))
+    valid = {(r.source_file, r.line_no) for r in tx.valid_lines(txn).collect()}
+    bad = {(r.source_file, r.line_no) for r in tx.quarantine(txn).collect()}
+    lines = {(r.source_file, r.line_no) for r in txn.select("source_file", "line_no").distinct().collect()}
+    assert not (valid & bad) and valid | bad == lines
