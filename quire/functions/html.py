@@ -49,6 +49,10 @@ class Element:
             yield node
             stack.extend(c for c in reversed(node.children) if isinstance(c, Element))
 
+    def own_text(self) -> str:
+        """The element's direct text, without the text of child elements."""
+        return "".join(c for c in self.children if isinstance(c, str))
+
     def text(self) -> str:
         """All text under the element, raw-text elements left out."""
         parts: list[str] = []
@@ -119,18 +123,25 @@ def product_cards(html: str) -> list[tuple[int, str | None, str | None, bool]]:
         if "product_pod" not in node.classes():
             continue
         pos += 1
-        title = None
-        h3 = next((e for e in node.iter() if e.tag == "h3"), None)
-        if h3 is not None:
-            link = next((e for e in h3.iter() if e.tag == "a"), None)
-            if link is not None:
-                title = link.attrs.get("title")
-        price_el = next((e for e in node.iter() if "price_color" in e.classes()), None)
+        price_el = _first_with_class(node, "price_color")
         price_text = price_el.text() if price_el is not None else None
-        out.append((pos, title, price_text, price_el is not None))
+        out.append((pos, _card_title(node), price_text, price_el is not None))
     return out
 
 
+def _card_title(card: Element) -> str | None:
+    """The ``title`` attribute of the first ``a`` in the card's first ``h3``."""
+    h3 = next((e for e in card.iter() if e.tag == "h3"), None)
+    if h3 is None:
+        return None
+    link = next((e for e in h3.iter() if e.tag == "a"), None)
+    return None if link is None else link.attrs.get("title")
+
+
+def _first_with_class(node: Element, name: str) -> Element | None:
+    return next((e for e in node.iter() if name in e.classes()), None)
+
+
 def nav_links(html: str) -> list[tuple[int, str, str]]:
     """Links inside list items inside ``nav`` elements, in document order.
 
@@ -157,3 +168,33 @@ def nav_links(html: str) -> list[tuple[int, str, str]]:
             pos += 1
             out.append((pos, node.attrs["href"], node.text()))
     return out
+
+
+# Star ratings as the listing pages spell them in the rating element's classes.
+RATING_WORDS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
+
+
+def card_details(html: str) -> list[tuple[int, str | None, str | None, int | None, str | None]]:
+    """Per product card, in document order: (pos, title, price_text, rating,
+    availability). Title and price text as in :func:`product_cards`; rating
+    comes from the first element with class ``star-rating`` (its other class
+    spells One..Five; null otherwise); availability is the own text of the
+    first element with class ``availability`` - its direct text, so an
+    unclosed element does not take in the text of what follows it (raw;
+    white space is normalised by the caller)."""
+    out = []
+    pos = 0
+    for node in parse(html).iter():
+        if "product_pod" not in node.classes():
+            continue
+        pos += 1
+        price_el = _first_with_class(node, "price_color")
+        rating = None
+        star = _first_with_class(node, "star-rating")
+        if star is not None:
+            words = [RATING_WORDS[c] for c in star.classes() if c in RATING_WORDS]
+            rating = words[0] if len(words) == 1 else None
+        avail = _first_with_class(node, "availability")
+        out.append((pos, _card_title(node), price_el.text() if price_el is not None else None,
+                    rating, avail.own_text() if avail is not None else None))
+    return out

@@ -70,6 +70,11 @@ def scrape_listing_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_csv.land_card_records(_t(spark, data_dir, "listing_pages"), out)
 
 
+def scraped_card_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product card with title, price, star rating and availability."""
+    return listing.card_detail_records(_t(spark, data_dir, "listing_pages"))
+
+
 def listing_page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.page_validation(_t(spark, data_dir, "listing_pages"))
 

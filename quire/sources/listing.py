@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.html import product_cards
-from quire.functions.text import card_price, url_site
+from quire.functions.html import card_details, product_cards
+from quire.functions.text import card_price, squash_ws, url_site
 from quire.session import ship_package, spread
 
 RAW_CARD_SCHEMA = "page_id bigint, pos int, title string, price_text string, has_price boolean"
@@ -86,3 +86,38 @@ def usable_cards(pages: DataFrame) -> DataFrame:
     fetch = pages.select("page_id", "url", "fetched_at")
     return (cards(pages).join(fetch, "page_id")
             .withColumn("site", url_site("url")))
+
+
+_DETAIL_SCHEMA = pa.schema([("page_id", pa.int64()), ("pos", pa.int32()), ("title", pa.string()),
+                           ("price_text", pa.string()), ("rating", pa.int32()),
+                           ("availability", pa.string())])
+
+
+def _detail_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out: dict[str, list] = {f.name: [] for f in _DETAIL_SCHEMA}
+        for page_id, html in zip(batch.column("page_id").to_pylist(),
+                                 batch.column("html").to_pylist()):
+            if html is None:
+                continue
+            for pos, title, price_text, rating, availability in card_details(html):
+                out["page_id"].append(page_id)
+                out["pos"].append(pos)
+                out["title"].append(title)
+                out["price_text"].append(price_text)
+                out["rating"].append(rating)
+                out["availability"].append(availability)
+        yield pa.RecordBatch.from_pydict(out, schema=_DETAIL_SCHEMA)
+
+
+def card_detail_records(pages: DataFrame) -> DataFrame:
+    """Per product card of fetches with status 200: (page_id, pos, title,
+    price, rating, availability) - the card's star rating (1-5) and its
+    availability line with white space normalised, beside title and price."""
+    ship_package(pages.sparkSession)
+    ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", "html")
+    details = spread(ok).mapInArrow(
+        _detail_batches,
+        "page_id bigint, pos int, title string, price_text string, rating int, availability string")
+    return details.select("page_id", "pos", "title", card_price("price_text").alias("price"),
+                          "rating", squash_ws("availability").alias("availability"))

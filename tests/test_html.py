@@ -74,3 +74,13 @@ def test_cards_of_real_pages_match_regex_extraction(spark):
                 for t, p in _regex_cards(row.html)]
         have = [(t, p) for _, t, p in sorted(got.get(row.page_id, []))]
         assert have == want, row.page_id
+
+
+def test_card_details_rating_and_availability():
+    from quire.functions.html import card_details
+    # Made-up card with an unclosed availability paragraph followed by a form.
+    html = ('<article class="product_pod"><p class="star-rating Four"></p>'
+            '<h3><a title="T">t</a></h3><p class="price_color">£1.50</p>'
+            '<p class="instock availability"><i></i>\n  In stock\n<form><button>Add</button></form>'
+            '</article><article class="product_pod"><p class="star-rating"></p></article>')
+    assert card_details(html) == [(1, "T", "£1.50", 4, "\n  In stock\n"), (2, None, None, None, None)]
