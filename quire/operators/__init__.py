@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame logic of the jobs."""

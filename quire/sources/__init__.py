@@ -1,0 +1 @@
+"""Readers: raw tables, listing cards, search responses, landing files, pages, HTTP fetch."""
