@@ -75,6 +75,11 @@ def scraped_card_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.card_detail_records(_t(spark, data_dir, "listing_pages"))
 
 
+def catalogue_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books whose availability changed between consecutive usable fetches."""
+    return catalogue.stock_changes(_t(spark, data_dir, "listing_pages"))
+
+
 def listing_page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.page_validation(_t(spark, data_dir, "listing_pages"))
 

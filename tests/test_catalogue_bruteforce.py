@@ -89,3 +89,31 @@ def test_current_catalogue(spark, world):
     want = {(s, t, e["latest"][2] if e["latest"] else None, e["first"], e["last"])
             for (s, t), e in cat.items()}
     assert {tuple(r) for r in books.upsert_book_catalogue(spark, folder).collect()} == want
+
+
+def test_stock_changes(spark, world):
+    from quire.functions.html import card_details
+    folder, meta, _ = world
+    pages = spark.read.parquet(os.path.join(folder, "listing_pages.parquet"))
+    avail = {}
+    for r in pages.where("status = 200 and html is not null").collect():
+        cards = card_details(r.html)
+        if not cards:
+            continue
+        first = {}
+        for pos, title, _, _, a in sorted(cards, key=lambda c: c[0]):
+            if title is not None and title not in first:
+                first[title] = None if a is None else " ".join(a.split()) or None
+        avail[r.page_id] = first
+    by_url = collections.defaultdict(list)
+    for p in avail:
+        by_url[meta[p][0]].append((meta[p][1], p))
+    want = set()
+    for url, fetches in by_url.items():
+        fetches.sort()
+        for (_, p0), (t1, p1) in zip(fetches, fetches[1:]):
+            for t, a in avail[p1].items():
+                if t in avail[p0] and avail[p0][t] != a:
+                    want.add((url, t1, t, avail[p0][t], a))
+    got = {tuple(r) for r in books.catalogue_stock_changes(spark, folder).collect()}
+    assert got == want
