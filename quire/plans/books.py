@@ -164,6 +164,12 @@ def top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_ops.top_publishers(_t(spark, data_dir, "search_responses"), 20)
 
 
+def search_term_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of each enabled term's newest ok response, for re-fetch ordering."""
+    return search_ops.term_freshness(_t(spark, data_dir, "search_terms"),
+                                     _t(spark, data_dir, "search_responses"))
+
+
 def search_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_ops.rank_changes(_t(spark, data_dir, "search_responses"))
 

@@ -246,3 +246,23 @@ def test_search_request_urls(spark, folder_path):
             for t in _rows(folder_path, "search_terms") if t["enabled"]}
     got = {tuple(r) for r in books.build_search_requests(spark, folder_path, base).collect()}
     assert got == want
+
+
+def test_search_term_freshness(spark, folder_path):
+    ok_ids = {r["response_id"] for r, _, _ in _ok_docs(folder_path)}
+    responses = _rows(folder_path, "search_responses")
+    as_of = max(r["requested_at"] for r in responses)
+    want = set()
+    for t in _rows(folder_path, "search_terms"):
+        if not t["enabled"]:
+            continue
+        mine = [r for r in responses if r["term_id"] == t["term_id"]]
+        oks = [r["requested_at"] for r in mine if r["response_id"] in ok_ids]
+        last = max(oks) if oks else None
+        since = sum(1 for r in mine if last is None or r["requested_at"] > last)
+        age = None if last is None else round((as_of - last).total_seconds() / 3600, 6)
+        want.add((t["term_id"], t["query"], last, since, age))
+    got = {(r.term_id, r.query, r.last_ok, r.requests_since_ok,
+            None if r.age_hours is None else round(r.age_hours, 6))
+           for r in books.search_term_freshness(spark, folder_path).collect()}
+    assert got == want
