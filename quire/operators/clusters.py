@@ -58,26 +58,35 @@ def _normal(e: DataFrame) -> DataFrame:
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
-def connected_components(edges: DataFrame, node: str, link: str,
-                         max_rounds: int = 200) -> DataFrame:
+def _state(e: DataFrame) -> tuple:
+    """One row that tells two sets of edges apart: their number and the sum of
+    their 64-bit hashes."""
+    return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """(u, v) for every node ``u`` of the graph ``edges`` (columns ``u`` and
+    ``v``, of one type that can be ordered) that isn't the least node of its
+    component; ``v`` is that least node. Runs until no edge changes."""
+    e = _normal(edges).checkpoint()
+    before, rounds = _state(e), 0
+    while True:
+        e = _normal(_small_star(_normal(_large_star(e)))).checkpoint()
+        now, rounds = _state(e), rounds + 1
+        log.info("connected components: round %d, %d edges", rounds, now[0])
+        if now == before:
+            return e
+        before = now
+
+
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """(node, cluster, cluster_size) for every node of ``edges`` (pairs of
     node and link value): cluster is the least node of its component in
     string order, cluster_size the number of nodes in it."""
     pairs = edges.select(node, link).distinct().checkpoint()
     center = pairs.groupBy(link).agg(F.min(node).alias("_c"))
-    e = _normal(pairs.join(center, link).select(F.col(node).alias("u"), F.col("_c").alias("v")))
-    e = e.checkpoint()
-    for rounds in range(1, max_rounds + 1):
-        nxt = _normal(_small_star(_normal(_large_star(e)))).checkpoint()
-        diff = (nxt.withColumn("_n", F.lit(True))
-                .join(e.withColumn("_o", F.lit(True)), ["u", "v"], "full_outer")
-                .where(F.col("_n").isNull() | F.col("_o").isNull()))
-        changed = diff.limit(1).count() > 0
-        e = nxt
-        log.info("connected components: round %d, edges changed: %s", rounds, changed)
-        if not changed:
-            break
-    # Converged: every edge is (member, least node of its component).
+    e = star_components(pairs.join(center, link)
+                        .select(F.col(node).alias("u"), F.col("_c").alias("v")))
     nodes = pairs.select(F.col(node).alias("u")).distinct()
     labels = (nodes.join(e, "u", "left")
               .select(F.col("u").alias(node), F.coalesce("v", "u").alias("cluster")))

@@ -18,7 +18,7 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
-_shipped: set[int] = set()
+_shipped: set[str] = set()
 _lock = threading.RLock()
 
 
@@ -56,7 +56,7 @@ def prepare(spark: SparkSession) -> None:
 def ship_package(spark: SparkSession) -> None:
     """Make ``quire`` importable on executors (mapInArrow, pandas UDFs)."""
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     with _lock:
         if key in _shipped:
             return
@@ -117,6 +117,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back, which
+    cuts its lineage and fixes its rows for all later uses."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table over the cluster's cores before a CPU-heavy Python
     stage, but only when it arrives in fewer partitions than there are cores
