@@ -46,7 +46,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
+    """The texts in lists of about ``CHUNK_BYTES``; an empty text for none."""
     chunk, size = [], 0
     for text in texts:
         text = text or b""
@@ -59,15 +60,23 @@ def _chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
         yield chunk
 
 
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of what bytes are worth, and factors: the hash of bytes
+    ``a`` to ``b`` is the difference of the sums at both, times the factor at
+    ``a``, wherever in the data they stand."""
+    up, down = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_WORTH[data] * up[:len(data)], out=sums[1:])
+    return sums, down
+
+
 def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in a row, and the words in each."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     space = _SPACE[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    up, down = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_WORTH[data] * up[:len(data)], out=sums[1:])
+    sums, down = byte_sums(data)
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
@@ -78,7 +87,7 @@ def shingle_sets(texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
     """For each UTF-8 text, its sorted distinct shingle hashes (uint64);
     an empty array for a text without words."""
     multiplier = np.uint64(_MULTIPLIER)
-    for chunk in _chunks(texts):
+    for chunk in chunks(texts):
         words, counts = _word_hashes(chunk)
         full = np.full(max(0, len(words) - SHINGLE_WORDS + 1), SHINGLE_WORDS, np.uint64)
         for k in range(SHINGLE_WORDS):
