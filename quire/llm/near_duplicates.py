@@ -169,9 +169,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     ``doc_id`` and ``text``; others are ignored).
 
     Returns one row per input row: ``doc_id``, ``text_key`` (a 64-bit hash of
-    the text), ``n_shingles`` (size of its shingle set), ``component_id`` (the
-    least ``doc_id`` of its group) and ``kept`` (``doc_id`` equals
-    ``component_id``). A null, empty or blank text has no shingles and is
+    the text), ``n_shingles`` (size of its shingle set), ``group`` (a number for
+    its group, null without shingles), ``component_id`` (the least ``doc_id``
+    of the group) and ``kept`` (``doc_id`` equals ``component_id``). A null, empty or blank text has no shingles and is
     linked with nothing. Rows that repeat a ``doc_id`` are grouped by their own
     texts. A null ``doc_id`` counts for a group only if it has no other, and is
     then kept. An empty table gives an empty result.
@@ -202,13 +202,32 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     grouped = (classes.select("class_id", "set_hi", "set_lo", "least_doc").join(groups, "class_id", "left")
                .withColumn("group", F.coalesce("group", "class_id")))
     least = grouped.groupBy("group").agg(F.min("least_doc").alias("component_id"))
-    found = grouped.join(least, "group").select("set_hi", "set_lo", "component_id")
-    out = filled.join(found, ["set_hi", "set_lo"]).select("doc_id", "text_key", "n_shingles", "component_id")
-    alone = rows.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"))
+    found = grouped.join(least, "group").select("set_hi", "set_lo", "group", "component_id")
+    out = filled.join(found, ["set_hi", "set_lo"]).select("doc_id", "text_key", "n_shingles", "group", "component_id")
+    alone = rows.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", F.lit(None).cast("bigint").alias("group"),
+                                              F.col("doc_id").alias("component_id"))
     return out.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each near-duplicate group, that of the
+    least ``doc_id``. Texts without words are no duplicates and stay. Of rows
+    that repeat an id, the one whose text has the least hash is taken."""
+    groups = stored(near_duplicate_groups(documents).where("kept and group is not null")
+                    .groupBy("group", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies")), "kept-texts")
+    first = stored(groups.groupBy("group").agg(F.min(F.struct("doc_id", "text_key", "copies")).alias("of"))
+                   .select(F.col("of.doc_id").alias("_doc"), F.col("of.text_key").alias("_text"), "of.copies"), "survivors")
+    first = first.withColumnRenamed("copies", "_copies")
+    marked = documents.join(first, documents["doc_id"].eqNullSafe(F.col("_doc"))
+                            & (F.xxhash64(documents["text"]) == F.col("_text")), "left")
+    blank = F.btrim(F.coalesce(documents["text"], F.lit("")), F.lit(" \t\n\x0b\x0c\r")) == ""
+    kept = marked.where(blank | (F.col("_copies") == 1))
+    if not first.where("_copies > 1").isEmpty():
+        kept = kept.unionByName(marked.where(~blank & (F.col("_copies") > 1)).dropDuplicates(["_doc", "_text"]))
+    return kept.select(*documents.columns)
+
+
 def near_duplicate_report(spark, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document of the table ``documents``."""
     from quire.sources.tables import read_table
-    return near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("text_key")
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("text_key", "group")
