@@ -50,10 +50,10 @@ _PATTERNS = (
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("_bytes").to_pylist()
-        features = [f.tobytes() for f in word_features(texts)]
+        features = pa.array(word_features(texts), pa.list_(pa.int32()))
         votes = [bytes(p.search((t or b"").decode()) is not None for p in _PATTERNS) for t in texts]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("label"), pa.array(features, pa.binary()), pa.array(votes, pa.binary())],
+            [batch.column("doc_id"), batch.column("label"), features, pa.array(votes, pa.binary())],
             ["doc_id", "label", "features", "votes"])
 
 
@@ -85,8 +85,8 @@ def label_model(votes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width: int) -> tuple[float, np.ndarray]:
-    """Logistic regression on sparse 0/1 features; texts' features are scaled
-    by nothing, and steps by how common a feature is."""
+    """Logistic regression on sparse 0/1 features with a ridge penalty. Steps
+    shrink with how common a feature is."""
     w, bias = np.zeros(width), float(np.log((target.mean() + 1e-3) / (1 - target.mean() + 1e-3)))
     n, size = len(target), np.bincount(columns, minlength=width) + 1.0
     slope, slope_bias = np.zeros(width), 0.0
@@ -101,36 +101,53 @@ def _linear(rows: np.ndarray, columns: np.ndarray, target: np.ndarray, width: in
     return bias, w
 
 
-def learn_toxicity(labels: np.ndarray, features: list[np.ndarray], votes: np.ndarray) -> tuple[float, np.ndarray]:
-    """Intercept and weights (one for each feature number) of the classifier.
-    Without toxic examples every weight is 0."""
-    weights = np.zeros(1 << BITS, np.float32)
-    if not labels.any():
-        return -4.0, weights
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    numbers = np.concatenate(features)
-    bad = np.bincount(numbers[labels[rows] == 1], minlength=1 << BITS)
-    good = np.bincount(numbers[labels[rows] == 0], minlength=1 << BITS)
-    rate = np.log((bad + 0.1) / (labels.sum() + 1)) - np.log((good + 0.1) / ((1 - labels).sum() + 1))
-    seen = np.flatnonzero(bad + good >= 3)
-    telling = seen[np.argsort(-np.abs(rate[seen]) * np.sqrt((bad + good)[seen]), kind="stable")[:FEATURES]]
-    place = np.full(1 << BITS, -1)
-    place[telling] = np.arange(len(telling))
-    # Listed insults share one weight, so those never seen here count as well.
-    insults = np.concatenate(list(word_features([" ".join(INSULTS).encode()], lengths=())))
-    place[insults] = len(telling)
-    kept = place[numbers] >= 0
-    rows, columns = rows[kept], place[numbers[kept]]
+def _telling(known: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """The ``FEATURES`` words and word starts that tell toxic from clean texts
+    best: ``feature`` and ``rate``, the logarithm of how much more common it is
+    in toxic ones."""
+    counts = (known.select("label", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("n")).where("n >= 3"))
+    rate = (F.log((F.col("bad") + 0.1) / (toxic + 1)) - F.log((F.col("n") - F.col("bad") + 0.1) / (clean + 1)))
+    return (counts.withColumn("rate", rate)
+            .orderBy((F.abs("rate") * F.sqrt("n")).desc(), "feature").limit(FEATURES).select("feature", "rate"))
+
 
-    toxic = np.append(rate[telling] > 3, False)
+def _only(telling: np.ndarray):
+    """Keep the telling features, as their places in ``telling``."""
+    def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << BITS, -1, np.int32)
+        place[telling] = np.arange(len(telling))
+        for batch in batches:
+            own = [place[f.values.to_numpy()] for f in batch.column("features")]
+            yield batch.set_column(batch.schema.get_field_index("features"), "features",
+                                   pa.array([o[o >= 0] for o in own], pa.list_(pa.int32())))
+    return only
+
+
+def learn_toxicity(known: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
+    """Intercept, feature numbers and their weights, from labelled texts.
+    Without toxic examples nothing has a weight."""
+    toxic, of = known.agg(F.sum("label"), F.count(F.lit(1))).first()
+    if not toxic:
+        return -4.0, np.empty(0, np.int32), np.empty(0)
+    found = _telling(known, toxic, of - toxic).toPandas()
+    # Listed insults share one weight, so those never seen here count as well.
+    insults = np.concatenate(list(word_features([" ".join(INSULTS).encode()], lengths=()))).astype(np.int32)
+    own = ~found["feature"].isin(insults)
+    telling, rate = np.concatenate([found["feature"][own], insults]).astype(np.int32), found["rate"][own].to_numpy()
+    column = np.append(np.arange(len(rate)), np.full(len(insults), len(rate)))
+
+    texts = known.mapInArrow(_only(telling), known.schema).toPandas().sort_values("doc_id", kind="stable")
+    labels = texts["label"].to_numpy()
+    votes = np.frombuffer(b"".join(texts["votes"]), np.uint8).reshape(-1, len(_PATTERNS))
+    rows = np.repeat(np.arange(len(texts)), texts["features"].map(len))
+    columns = column[np.concatenate(texts["features"].to_list()).astype(int)]
     lexicon = np.zeros((len(labels), LEXICONS), bool)
-    fires = toxic[columns]
+    fires = np.append(rate > 3, False)[columns]
     lexicon[rows[fires], columns[fires] % LEXICONS] = True
     posterior = label_model(np.hstack([votes, lexicon, labels[:, None]]), labels * 0.9 + 0.05)
-    bias, found = _linear(rows, columns, posterior, len(telling) + 1)
-    weights[telling] = found[:-1]
-    weights[insults] = found[-1]
-    return bias, weights
+    bias, weights = _linear(rows, columns, posterior, len(rate) + 1)
+    return bias, telling, weights[column]
 
 
 def _score(bias: float, telling: np.ndarray, own: np.ndarray):
@@ -159,14 +176,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 4, fold
     prepare(documents.sparkSession)
     sample = training_labels(labels, "toxic", in_fold("doc_id", folds, fold), LABELLED_ROWS)
     known = (documents.join(sample, "doc_id").select("doc_id", "label", F.col("text").cast("binary").alias("_bytes"))
-             .mapInArrow(_examples, "doc_id bigint, label int, features binary, votes binary"))
-    known = stored(known, "toxicity-examples").orderBy("doc_id").toPandas()
-    bias, weights = learn_toxicity(
-        known["label"].to_numpy(), [np.frombuffer(f, np.uint32) for f in known["features"]],
-        np.frombuffer(b"".join(known["votes"]), np.uint8).reshape(-1, len(_PATTERNS)))
-    telling = np.flatnonzero(weights)
+             .mapInArrow(_examples, "doc_id bigint, label int, features array<int>, votes binary"))
+    bias, telling, weights = learn_toxicity(stored(known, "toxicity-examples"))
     current = documents.drop("score").withColumns({"_bytes": F.col("text").cast("binary"), "score": F.lit(0.0)})
-    return current.mapInArrow(_score(bias, telling, weights[telling]), current.drop("_bytes").schema)
+    return current.mapInArrow(_score(bias, telling, weights), current.drop("_bytes").schema)
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
