@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.token_ids import TokenIds
+from quire.llm.token_ids import token_ids
 from quire.session import prepare
 
 SEQUENCE = 2048
@@ -80,7 +80,7 @@ def _rest(length: int) -> list[int]:
 
 def _pack(path: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(path)
+        tokens = token_ids(path)
         sentence = np.zeros(tokens.tokenizer.get_vocab_size() + 1, bool)
         sentence[tokens.sentence_ends()] = True
         task = TaskContext.get()
