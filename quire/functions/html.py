@@ -72,6 +72,14 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.open: list[Element] = [self.root]
 
+    def parse_html_declaration(self, i):
+        """Sections of an unknown kind (``<![...``) end at the next ``>``."""
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         parent = self.open[-1]
         node = Element(tag, _attr_dict(attrs), parent)

@@ -21,19 +21,19 @@ ENRICHED_COLUMNS = TXN_COLUMNS + ["total", "year", "month"]
 
 
 def enrich(txn: DataFrame) -> DataFrame:
-    """All input columns, then total, year and month.
+    """All input columns, then total and, if there is a ``date``, year and
+    month. Input columns of these names are replaced.
 
     ``total`` is the price value times quantity (unrounded double).
     ``year``/``month`` come from the date value; rows whose date is invalid
     keep null calendar columns and are not dropped.
     """
-    d = date_value("date")
-    return txn.select(
-        *TXN_COLUMNS,
-        line_total("price", "quantity"),
-        F.year(d).cast("int").alias("year"),
-        F.month(d).cast("int").alias("month"),
-    )
+    new = {"total": line_total(F.col("price").cast("string"), "quantity")}
+    if "date" in txn.columns:
+        d = date_value(F.col("date").cast("string"))
+        new |= {"year": F.year(d).cast("int"), "month": F.month(d).cast("int")}
+    return txn.select(*[F.col(f"`{c}`") for c in txn.columns if c not in new],
+                      *[value.alias(name) for name, value in new.items()])
 
 
 def revenue_lines(txn: DataFrame) -> DataFrame:

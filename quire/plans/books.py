@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import catalogue, orders, search as search_ops
 from quire.operators.clusters import connected_components
-from quire.plans import landing_csv, merge, publish
-from quire.session import fresh_dir
+from quire.plans import landing_csv, merge, publish, sinks
+from quire.session import fresh_dir, prepare
 from quire.sources import listing, search
 from quire.sources.pages import nav_link_records
 from quire.sources.tables import read_table
@@ -49,9 +49,12 @@ def merge_sales_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_sales_table(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
-    """Snapshot the whole order table under ``stamp`` (default: now, UTC)."""
+    """Snapshot the whole order table under ``stamp`` (default: now, UTC); no
+    rows if the shop has no such table."""
+    prepare(spark)
     out = fresh_dir(spark, "order_snapshots")
-    result = publish.snapshot_orders(_t(spark, data_dir, "book_orders"), out, stamp)
+    result = publish.snapshot_orders(
+        sinks.read_optional_parquet(spark, f"{data_dir}/book_orders.parquet"), out, stamp)
     if result is None:
         return spark.createDataFrame(
             [], "snapshot string, order_id bigint, book_title string, quantity int, price double")

@@ -86,6 +86,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**CSV_READ).schema(schema).csv(path)
 
 
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header line and types inferred from all values."""
+    return spark.read.options(**CSV_READ, inferSchema="true").csv(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a dataset path exists (checked through Hadoop's file system)."""
     jvm = spark.sparkContext._jvm
@@ -123,8 +128,15 @@ class JdbcTable:
         props.setdefault("numPartitions", str(self.partitions))
         df.write.jdbc(self.url, self.table, mode="overwrite", properties=props)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+    def read(self, spark: SparkSession, column: str | None = None,
+             lower: int | None = None, upper: int | None = None) -> DataFrame:
+        """The whole table. With a numeric ``column`` and the bounds of its
+        values, ``partitions`` tasks each read a range of it; without, one task
+        reads everything."""
+        if column is None:
+            return spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+        return spark.read.jdbc(self.url, self.table, column=column, lowerBound=lower, upperBound=upper,
+                               numPartitions=self.partitions, properties=dict(self.properties))
 
 
 @dataclass

@@ -99,6 +99,8 @@ def work_root(spark: SparkSession) -> str:
         with _lock:
             conf_dir = spark.sparkContext._jsc.sc().conf().get("spark.quire.workRoot", "")
             if not conf_dir:
+                if not spark.sparkContext.master.startswith("local"):
+                    raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
                 conf_dir = tempfile.mkdtemp(prefix="quire-")
                 spark.sparkContext._jsc.sc().conf().set("spark.quire.workRoot", conf_dir)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
@@ -126,13 +128,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over the cluster's cores before a CPU-heavy Python
-    stage, but only when it arrives in fewer partitions than there are cores
-    (a small table stored as one or two row groups). Large inputs already
-    have enough partitions and are left alone, so they pay no shuffle."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal a table to as many tasks as ``spark.quire.parse.tasks`` says before
+    a stage that parses its texts. Without that setting, the default, the table
+    keeps the partitions of its files. It is for small tables of one file."""
+    tasks = df.sparkSession.conf.get("spark.quire.parse.tasks", "")
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df

@@ -17,6 +17,7 @@ are recorded, not retried.
 from __future__ import annotations
 
 import email.message
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -78,7 +79,9 @@ def fetch_one(request: dict, transport: Transport, timeout: float, retries: int,
         attempts += 1
         try:
             return transport(request, timeout), None, attempts
-        except OSError as e:
+        except ValueError as e:  # not an address: trying again is no use
+            return None, f"{type(e).__name__}: {e}", attempts
+        except (OSError, http.client.HTTPException) as e:
             error = f"{type(e).__name__}: {e}"
             if attempts <= retries and backoff > 0:
                 time.sleep(backoff * (2 ** (attempts - 1)))

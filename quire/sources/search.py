@@ -21,18 +21,35 @@ BODY_SCHEMA = f"docs array<struct<{DOC_FIELDS}>>, _corrupt_record string"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+#: Every value as text, for bodies with a field of an unexpected type.
+_TEXT_SCHEMA = "docs array<struct<" + ", ".join(f"{f.split()[0]} string" for f in DOC_FIELDS.split(", ")) + ">>"
+
+
 def parse_body(body: Column) -> Column:
     """The body parsed once against :data:`BODY_SCHEMA`."""
     return F.from_json(body, BODY_SCHEMA, _PARSE_OPTIONS)
 
 
-def is_json_object(parsed: Column, body: Column) -> Column:
-    """True when the body is one complete JSON object (outer white space
-    allowed): it parsed as an object with no corrupt-record text, and nothing
-    follows its closing brace."""
-    tail_trimmed = F.rtrim(body, F.lit(" \t\n\r"))
-    return F.coalesce(parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
-                      & tail_trimmed.endswith("}"), F.lit(False))
+def is_json_object(body: Column) -> Column:
+    """True when the body is one complete JSON object, whatever the types of
+    its fields. Put into a list before a known last element, it must be the
+    only other element; what follows its closing brace would show."""
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_end":1}]')), "array<struct<_end:int>>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 2) & F.get(listed, F.lit(0)).isNotNull()
+                      & (F.get(listed, F.lit(1))["_end"] == 1), F.lit(False))
+
+
+def _typed_docs(body: Column) -> Column:
+    """Documents with each field typed on its own; one that doesn't fit its
+    type is null."""
+    def typed(doc: Column) -> Column:
+        fields = []
+        for name, kind in (f.split() for f in DOC_FIELDS.split(", ")):
+            value = doc[name]
+            fields.append((F.from_json(value, kind) if kind.startswith("array") else value.try_cast(kind)).alias(name))
+        return F.struct(*fields)
+    return F.transform(F.from_json(body, _TEXT_SCHEMA)["docs"], typed)
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
@@ -45,9 +62,10 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     """
     out = spread(responses).withColumn(
         "_parsed", F.when(F.col("status") == 200, parse_body(F.col("body"))))
-    out = out.withColumn(
-        "_ok_json", (F.col("status") == 200) & is_json_object(F.col("_parsed"), F.col("body")))
-    out = out.withColumn("_docs", F.when(F.col("_ok_json"), F.col("_parsed").getField("docs")))
+    out = out.withColumn("_ok_json", (F.col("status") == 200) & is_json_object(F.col("body")))
+    as_declared = F.col("_parsed").getField("_corrupt_record").isNull()
+    out = out.withColumn("_docs", F.when(F.col("_ok_json") & as_declared, F.col("_parsed").getField("docs"))
+                         .when(F.col("_ok_json"), _typed_docs(F.col("body"))))
     outcome = (F.when(F.col("status").isNull(), "no_response")
                .when(F.col("status") != 200, "http_error")
                .when(~F.col("_ok_json"), "malformed")
