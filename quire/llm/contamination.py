@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.columns import unwrapped, wrapped
 from quire.session import prepare, stored
 
 WINDOW = 13
@@ -213,14 +214,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def cut_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without contaminated ones; from the others, the words of
     shared passages are cut. Columns stay as they are."""
-    found = find_benchmark_passages(documents, benchmark).where("not contaminated")
-    kept = found.select(*documents.columns, "hits")
-    return kept.mapInArrow(_cut, documents.schema)
+    found = find_benchmark_passages(wrapped(documents), benchmark).where("not contaminated")
+    kept = found.select("_document", "text", "hits")
+    return unwrapped(kept.mapInArrow(_cut, kept.drop("hits").schema), documents.columns)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without contaminated ones; the others stay untouched."""
-    return find_benchmark_passages(documents, benchmark).where("not contaminated").select(*documents.columns)
+    return unwrapped(find_benchmark_passages(wrapped(documents), benchmark).where("not contaminated"), documents.columns)
 
 
 def contamination_report(spark, data_dir: str) -> DataFrame:

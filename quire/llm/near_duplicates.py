@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from quire.llm.columns import unwrapped, wrapped
 from quire.llm.hyperminhash import Sketcher
 from quire.llm.shingles import mix, shingle_sets
 from quire.operators.clusters import star_components
@@ -218,13 +219,13 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     first = stored(groups.groupBy("group").agg(F.min(F.struct("doc_id", "text_key", "copies")).alias("of"))
                    .select(F.col("of.doc_id").alias("_doc"), F.col("of.text_key").alias("_text"), "of.copies"), "survivors")
     first = first.withColumnRenamed("copies", "_copies")
-    marked = documents.join(first, documents["doc_id"].eqNullSafe(F.col("_doc"))
-                            & (F.xxhash64(documents["text"]) == F.col("_text")), "left")
-    blank = F.btrim(F.coalesce(documents["text"], F.lit("")), F.lit(" \t\n\x0b\x0c\r")) == ""
+    marked = wrapped(documents).join(
+        first, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left")
+    blank = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\x0c\r")) == ""
     kept = marked.where(blank | (F.col("_copies") == 1))
     if not first.where("_copies > 1").isEmpty():
         kept = kept.unionByName(marked.where(~blank & (F.col("_copies") > 1)).dropDuplicates(["_doc", "_text"]))
-    return kept.select(*documents.columns)
+    return unwrapped(kept, documents.columns)
 
 
 def near_duplicate_report(spark, data_dir: str) -> DataFrame:

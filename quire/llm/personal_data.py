@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.columns import unwrapped, wrapped
 from quire.session import prepare, stored
 
 #: Pattern, what a text with a match must contain, and what a match must meet.
@@ -122,8 +123,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     its kind, as in ``[email]``. Where spans overlap, the first to start names
     the whole. Other columns, the rows and null texts stay as they are, except
     that ``n_chars``, if there, follows the new text."""
-    own = [c for c in documents.columns if c != "text"]
-    found = find_personal_data(documents.withColumns({"_null": F.col("text").isNull()}))
+    found = find_personal_data(wrapped(documents).withColumn("_null", F.col("text").isNull()))
     spans = F.sort_array(F.concat(*[
         F.expr(f"transform(_{k}, s -> named_struct('start', s.start, 'end', s.end, 'kind', '{k}'))")
         for k in [*KINDS, "other"]]))
@@ -133,8 +133,8 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
           named_struct('at', s.end, 'parts', concat(a.parts, array(
             substring(text, a.at + 1, s.start - a.at), concat('[', s.kind, ']'))))),
         a -> concat(array_join(a.parts, ''), substring(text, a.at + 1)))"""))
-    out = found.withColumn("_spans", spans).withColumn("text", F.when(~F.col("_null"), text)).select(*documents.columns)
-    return out.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in own else out
+    masked = found.withColumn("_spans", spans).withColumn("text", F.when(~F.col("_null"), text))
+    return unwrapped(masked, documents.columns, n_chars=F.length("text").cast("bigint"))
 
 
 def personal_data_report(spark, data_dir: str) -> DataFrame:

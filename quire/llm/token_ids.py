@@ -43,9 +43,11 @@ class TokenIds:
     def _piece(self, piece: bytes) -> bytes:
         text = piece.decode()
         word = text.rstrip(_MARKS)
-        # A capital sigma's lower case depends on its place in the word.
-        if word.isalpha() and (word.isascii() or is_normalized("NFC", word) and "Σ" not in word):
-            return self._word(word.lower()) + self._word(text[len(word):])
+        lower = word.lower()
+        # A capital sigma's lower case depends on its place in the word, and
+        # that of some letters isn't one letter.
+        if word.isalpha() and (word.isascii() or lower.isalpha() and is_normalized("NFC", word) and "Σ" not in word):
+            return self._word(lower) + self._word(text[len(word):])
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join([i.to_bytes(4, "little") for i in ids])
 

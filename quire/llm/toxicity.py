@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.columns import unwrapped, wrapped
 from quire.llm.samples import in_fold, training_labels
 from quire.llm.word_features import BITS, word_features
 from quire.session import prepare, stored
@@ -184,7 +185,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 4, fold
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those that score ``LIMIT`` or more."""
-    return score_toxicity(documents, labels).where(F.col("score") < LIMIT).select(*documents.columns)
+    return unwrapped(score_toxicity(wrapped(documents), labels).where(F.col("score") < LIMIT), documents.columns)
 
 
 def toxicity_report(spark, data_dir: str) -> DataFrame:
