@@ -126,3 +126,34 @@ def monthly_distinct_txns(txn: DataFrame, rsd: float = 0.0075) -> DataFrame:
         F.approx_count_distinct("txn_id", rsd).cast("double").alias("approx_ids"),
         F.count(F.lit(1)).alias("lines"))
     return _only_counted_groups(agg, "year", "month").drop("lines")
+
+
+def revenue_restatements(txn: DataFrame) -> DataFrame:
+    """Revenue per month as first delivered and as it stands now, each id
+    counted once, with how many ids changed their total or month.
+
+    Ids without a valid date in either version belong to no month. An id that
+    moved to another month counts in both.
+    """
+    d = date_value("date")
+    lines = txn.select("txn_id", F.struct("landed_at", "source_file", "line_no").alias("delivered"),
+                       F.struct(F.year(d).alias("year"), F.month(d).alias("month"),
+                                line_total("price", "quantity")).alias("version"))
+    ids = (lines.groupBy("txn_id").agg(F.min_by("version", "delivered").alias("first"),
+                                       F.max_by("version", "delivered").alias("current"))
+           .withColumn("changed", ~F.col("first").eqNullSafe(F.col("current"))))
+
+    def entry(month_of: str, *counted_versions: str):
+        totals = [(F.col(v)["total"] if v in counted_versions else F.lit(None).cast("double")).alias(f"{v}_total")
+                  for v in ("first", "current")]
+        return F.struct(F.col(month_of)["year"].alias("year"), F.col(month_of)["month"].alias("month"), *totals)
+
+    same_month = (F.col("first.year").eqNullSafe(F.col("current.year"))
+                  & F.col("first.month").eqNullSafe(F.col("current.month")))
+    entries = F.when(same_month, F.array(entry("current", "first", "current"))).otherwise(
+        F.array(entry("first", "first"), entry("current", "current")))
+    months = ids.select("changed", F.inline(entries)).where(F.col("year").isNotNull())
+    return months.groupBy("year", "month").agg(
+        F.coalesce(F.sum("first_total"), F.lit(0.0)).alias("first_revenue"),
+        F.coalesce(F.sum("current_total"), F.lit(0.0)).alias("current_revenue"),
+        F.count_if("changed").alias("restated"))

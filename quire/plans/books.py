@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import catalogue, orders, search as search_ops
 from quire.operators.clusters import connected_components
-from quire.plans import landing_csv, merge, publish, sinks
+from quire.operators.master import book_master
+from quire.plans import book_refresh, landing_csv, merge, publish, sinks
 from quire.session import fresh_dir, prepare
 from quire.sources import listing, search
 from quire.sources.pages import nav_link_records
@@ -188,6 +189,20 @@ def book_edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.select("work_key", "cluster", "cluster_size")
 
 
+# --- all book sources ------------------------------------------------------
+
+def book_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, catalogue and search results per title, written as a table and
+    read back."""
+    master = book_master(*[_t(spark, data_dir, name) for name in ("book_orders", "listing_pages", "search_responses")])
+    return publish.write_table(master, fresh_dir(spark, "book_master"))
+
+
+def refresh_book_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current books from both web sources through landing files and archive."""
+    return book_refresh.refresh_books(
+        *[_t(spark, data_dir, name) for name in ("listing_pages", "search_terms", "search_responses")],
+        fresh_dir(spark, "book_refresh"))
 
 
 # --- shared web pages ------------------------------------------------------

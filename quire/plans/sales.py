@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import revenue, transactions as tx
+from quire.operators.landed_exports import landed_differences
 from quire.plans import landing_csv, merge, publish, sinks
 from quire.session import fresh_dir
 from quire.sources.tables import read_table
@@ -112,3 +113,12 @@ def land_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export's five columns as header CSV and read it back."""
     out = fresh_dir(spark, "transactions_csv")
     return landing_csv.land_transactions(_txn(spark, data_dir), out)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_restatements(_txn(spark, data_dir))
+
+
+def landed_transactions_vs_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that only the landed export files or only the export holds."""
+    return landed_differences(read_table(spark, data_dir, "export_files"), _txn(spark, data_dir))

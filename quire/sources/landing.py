@@ -13,12 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import csv_text
+from quire.functions.arrow import record_batches
 from quire.functions.text import last_segment, path_segment, strip_ws
 from quire.session import ship_package
+from quire.storage import qualified
 
 CONSOLIDATED_COLUMNS = [
     "id", "product", "price", "quantity", "date", "book_title", "title", "availability",
@@ -88,24 +90,34 @@ def newest_per(files: DataFrame, *keys: str) -> DataFrame:
         F.max(F.struct("modified_at", "file_id")).getField("file_id").alias("file_id"))
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files below a folder, as the table that all functions here take.
+
+    ``path`` starts with the folder's own name, ``location`` is the whole path
+    and ``file_id`` a hash of it. Contents are read only where they are used.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(qualified(spark, path)).toString()
+    parent = root.rstrip("/").rpartition("/")[0]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(F.xxhash64("path").alias("file_id"), F.substr("path", F.lit(len(parent) + 2)).alias("path"),
+                        F.col("modificationTime").alias("modified_at"), "length", "content",
+                        F.col("path").alias("location"))
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    for batch in batches:
+        for file_id, content in zip(batch.column("file_id"), batch.column("content")):
+            if content.is_valid:
+                yield file_id.as_py(), content.as_py()
+
+
 def _aligned_batches(columns: list[str]):
     schema = pa.schema([("file_id", pa.int64()), ("record", pa.int32())]
                        + [(c, pa.string()) for c in columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("file_id").to_pylist()
-            contents = batch.column("content").to_pylist()
-            out: dict[str, list] = {f.name: [] for f in schema}
-            for file_id, content in zip(ids, contents):
-                if content is None:
-                    continue
-                for n, row in enumerate(csv_text.aligned(content, columns), start=1):
-                    out["file_id"].append(file_id)
-                    out["record"].append(n)
-                    for c, v in zip(columns, row):
-                        out[c].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+        return record_batches(((file_id, n, *row) for file_id, content in _contents(batches)
+                               for n, row in enumerate(csv_text.aligned(content, columns), start=1)), schema)
     return run
 
 
@@ -118,6 +130,33 @@ def csv_records(files: DataFrame, columns: list[str]) -> DataFrame:
     return files.select("file_id", "content").mapInArrow(_aligned_batches(list(columns)), ddl)
 
 
+TRANSACTION_COLUMNS = ["id", "product", "price", "quantity", "date"]
+_TRANSACTION_SCHEMA = pa.schema([("file_id", pa.int64()), ("record", pa.int32())]
+                                + [(c, pa.string()) for c in TRANSACTION_COLUMNS]
+                                + [("dated", pa.bool_()), ("further", pa.map_(pa.string(), pa.string()))])
+
+
+def _transaction_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for file_id, content in _contents(batches):
+        header = csv_text.read(content)[0]
+        if not set(TRANSACTION_COLUMNS[:4]) <= set(header):
+            continue
+        further = [c for c in dict.fromkeys(header) if c not in (*TRANSACTION_COLUMNS, "total")]
+        for n, row in enumerate(csv_text.aligned(content, TRANSACTION_COLUMNS + further), start=1):
+            yield file_id, n, *row[:5], "date" in header, list(zip(further, row[5:]))
+
+
+def transaction_records(files: DataFrame) -> DataFrame:
+    """Data records, as text, of every eligible file whose header names the
+    transaction columns. ``dated`` tells whether the file has a date column;
+    ``further`` maps its other columns, but for a total, to their values."""
+    ship_package(files.sparkSession)
+    return eligible_files(files).select("file_id", "content").mapInArrow(
+        lambda batches: record_batches(_transaction_rows(batches), _TRANSACTION_SCHEMA),
+        "file_id bigint, record int, id string, product string, price string, quantity string, date string, "
+        "dated boolean, further map<string,string>")
+
+
 def consolidated(files: DataFrame) -> DataFrame:
     """Every eligible file's records, aligned by header name to the fifteen
     known column names, duplicates kept."""

@@ -26,6 +26,7 @@ JOBS = {
     "backfill_transaction_month": sales.backfill_transaction_month,
     "merge_transactions_by_id": sales.merge_transactions_by_id,
     "land_transactions_csv": sales.land_transactions_csv,
+    "revenue_restatements": sales.revenue_restatements,
     "book_orders_validation": books.book_orders_validation,
     "sales_title_revenue": books.sales_title_revenue,
     "sales_snapshot_dedup": books.sales_snapshot_dedup,
