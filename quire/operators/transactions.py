@@ -68,11 +68,11 @@ def _rules() -> list[tuple[str, Column]]:
 def distinct_lines(txn: DataFrame) -> DataFrame:
     """One row per (source_file, line_no), all columns unchanged.
 
-    Copies of a line are verbatim, so any copy is the line. ``dropDuplicates``
-    on the pair is a hash aggregate with map-side combine: a heavily
+    Copies of a line are equal in every column, so distinct rows are distinct
+    lines. That is a hash aggregate with map-side combine: a heavily
     re-delivered file shrinks before the shuffle.
     """
-    return txn.dropDuplicates(["source_file", "line_no"])
+    return txn.distinct()
 
 
 def with_reasons(txn: DataFrame) -> DataFrame:

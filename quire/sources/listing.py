@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.arrow import record_batches
 from quire.functions.html import card_details, product_cards
 from quire.functions.text import card_price, squash_ws, url_site
 from quire.session import ship_package, spread
@@ -22,24 +23,20 @@ from quire.session import ship_package, spread
 RAW_CARD_SCHEMA = "page_id bigint, pos int, title string, price_text string, has_price boolean"
 
 
-def _cards_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_CARD_SCHEMA = pa.schema([("page_id", pa.int64()), ("pos", pa.int32()), ("title", pa.string()),
+                         ("price_text", pa.string()), ("has_price", pa.bool_())])
+
+
+def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
     for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        pages = batch.column("html").to_pylist()
-        cols: dict[str, list] = {"page_id": [], "pos": [], "title": [],
-                                 "price_text": [], "has_price": []}
-        for page_id, html in zip(ids, pages):
-            if html is None:
-                continue
-            for pos, title, price_text, has_price in product_cards(html):
-                cols["page_id"].append(page_id)
-                cols["pos"].append(pos)
-                cols["title"].append(title)
-                cols["price_text"].append(price_text)
-                cols["has_price"].append(has_price)
-        yield pa.RecordBatch.from_pydict(cols, schema=pa.schema([
-            ("page_id", pa.int64()), ("pos", pa.int32()), ("title", pa.string()),
-            ("price_text", pa.string()), ("has_price", pa.bool_())]))
+        for page_id, html in zip(batch.column("page_id"), batch.column("html")):
+            if html.is_valid:
+                yield page_id.as_py(), html.as_py()
+
+
+def _cards_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return record_batches(((page_id, *card) for page_id, html in _bodies(batches) for card in product_cards(html)),
+                          _CARD_SCHEMA)
 
 
 def raw_cards(pages: DataFrame) -> DataFrame:
@@ -94,20 +91,8 @@ _DETAIL_SCHEMA = pa.schema([("page_id", pa.int64()), ("pos", pa.int32()), ("titl
 
 
 def _detail_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out: dict[str, list] = {f.name: [] for f in _DETAIL_SCHEMA}
-        for page_id, html in zip(batch.column("page_id").to_pylist(),
-                                 batch.column("html").to_pylist()):
-            if html is None:
-                continue
-            for pos, title, price_text, rating, availability in card_details(html):
-                out["page_id"].append(page_id)
-                out["pos"].append(pos)
-                out["title"].append(title)
-                out["price_text"].append(price_text)
-                out["rating"].append(rating)
-                out["availability"].append(availability)
-        yield pa.RecordBatch.from_pydict(out, schema=_DETAIL_SCHEMA)
+    return record_batches(((page_id, *card) for page_id, html in _bodies(batches) for card in card_details(html)),
+                          _DETAIL_SCHEMA)
 
 
 def card_detail_records(pages: DataFrame) -> DataFrame:
