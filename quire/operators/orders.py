@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import name_key, sorted_reasons, strip_ws
+from quire.session import stored
 
 ORDER_COLUMNS = ["order_id", "book_title", "quantity", "price"]
 CONTENT = ["book_title", "quantity", "price"]
@@ -50,10 +51,12 @@ def stamp_pairs(snapshots: DataFrame) -> DataFrame:
     """(snapshot, previous): each distinct stamp with the stamp before it.
 
     One row per extraction run, so the global ordering window is over a
-    table whose size is the number of runs, not the number of rows.
+    table whose size is the number of runs, not the number of rows. It is
+    written out: Spark then knows how small it is, and needn't bring all rows
+    of a snapshot together to join them with it.
     """
     stamps = snapshots.select("snapshot").distinct()
-    return stamps.withColumn("previous", F.lag("snapshot").over(Window.orderBy("snapshot")))
+    return stored(stamps.withColumn("previous", F.lag("snapshot").over(Window.orderBy("snapshot"))), "snapshot-stamps")
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
