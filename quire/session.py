@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _shipped: set[str] = set()
+
+#: Bytes of rows that a Python worker gets at a time, about.
+BATCH_BYTES = 4 << 20
 _lock = threading.RLock()
 
 
@@ -47,9 +50,11 @@ def prepare(spark: SparkSession) -> None:
 
     Times are naive UTC in the tables, so the session time zone is pinned.
     Dynamic partition overwrite lets sinks replace only the partitions a run
-    writes. The package is shipped to Python workers once per context.
+    writes. The package is shipped to Python workers once per context. Batches
+    for Python are bounded in bytes, as texts and pages may be long.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     ship_package(spark)
 
 
