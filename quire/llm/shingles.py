@@ -36,14 +36,16 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse modulo 2**64, up to n."""
-    if len(_powers.get("up", ())) <= n:
-        size = max(n + 1, CHUNK_BYTES + 2)
+    """Powers of the multiplier and of its inverse modulo 2**64, up to n. Only
+    those for parts of the usual size are kept."""
+    usual = 2 * CHUNK_BYTES
+    known = _powers if n < usual else {}
+    if not known:
         for name, base in (("up", _MULTIPLIER), ("down", pow(_MULTIPLIER, -1, 1 << 64))):
-            factors = np.full(size, base, np.uint64)
+            factors = np.full(max(n + 1, usual), base, np.uint64)
             factors[0] = 1
-            _powers[name] = np.cumprod(factors, dtype=np.uint64)
-    return _powers["up"], _powers["down"]
+            known[name] = np.cumprod(factors, dtype=np.uint64)
+    return known["up"], known["down"]
 
 
 def chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
@@ -60,6 +62,23 @@ def chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
         yield chunk
 
 
+def parts(data: np.ndarray, apart: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``data`` in parts of about ``CHUNK_BYTES`` with their places, so that a
+    very long text needs no more memory than others. Parts end only at bytes
+    that stand between words (``apart``, a flag for each byte value)."""
+    at = 0
+    while at < len(data):
+        end = at + CHUNK_BYTES
+        while end < len(data):
+            gaps = np.flatnonzero(apart[data[end:end + 4096]])
+            if len(gaps):
+                end += int(gaps[0])
+                break
+            end += 4096
+        yield at, data[at:end]
+        at = end
+
+
 def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums of what bytes are worth, and factors: the hash of bytes
     ``a`` to ``b`` is the difference of the sums at both, times the factor at
@@ -73,14 +92,16 @@ def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in a row, and the words in each."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    sums, down = byte_sums(data)
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    hashes, places = [], []
+    for at, part in parts(data, _SPACE):
+        edges = np.flatnonzero(np.diff(_SPACE[part], prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        sums, down = byte_sums(part)
+        hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
+        places.append(starts + at)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
-    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-    return hashes, counts
+    counts = np.diff(np.searchsorted(np.concatenate(places), text_ends), prepend=0)
+    return np.concatenate(hashes), counts
 
 
 def shingle_sets(texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:

@@ -39,20 +39,25 @@ INSULTS = ("idiot idiots moron morons imbecile stupid dumb fool loser losers scu
            "imbécile connard connasse salaud crétin abruti débile "
            "idiota imbécil estúpido estúpida gilipollas basura asqueroso cabrón").split()
 
-_WORD = re.compile(r"[^\W\d_]+")
-_PATTERNS = (
-    re.compile(r"(?:\b(?:" + "|".join(INSULTS) + r")\b)", re.IGNORECASE),
-    re.compile(r"\b(?:you|your|du|tu|vous|usted|eres)\W+(?:\w+\W+){0,2}(?:" + "|".join(INSULTS) + r")\b", re.IGNORECASE),
-    re.compile(r"(?:\b[A-Z]{3,}\b\W+){4}"),
-    re.compile(r"!{2,}"),
-)
+_WORD = re.compile(r"\w+")
+_AIMED = re.compile(r"\b(?:you|your|du|tu|vous|usted|eres)\W+(?:\w+\W+){0,2}(?:" + "|".join(INSULTS) + r")\b", re.IGNORECASE)
+_SHOUTED = re.compile(r"(?:\b[A-Z]{3,}\b\W+){4}")
+#: Voters of :func:`_votes`.
+PATTERNS = 4
+
+
+def _votes(text: str) -> bytes:
+    """Whether a text has an insult, one aimed at somebody, a row of words in
+    capitals, and repeated exclamation marks."""
+    insult = not frozenset(INSULTS).isdisjoint(_WORD.findall(text.lower()))
+    return bytes((insult, insult and _AIMED.search(text) is not None, _SHOUTED.search(text) is not None, "!!" in text))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("_bytes").to_pylist()
         features = pa.array(word_features(texts), pa.list_(pa.int32()))
-        votes = [bytes(p.search((t or b"").decode()) is not None for p in _PATTERNS) for t in texts]
+        votes = [_votes((t or b"").decode()) for t in texts]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("label"), features, pa.array(votes, pa.binary())],
             ["doc_id", "label", "features", "votes"])
@@ -140,7 +145,7 @@ def learn_toxicity(known: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
 
     texts = known.mapInArrow(_only(telling), known.schema).toPandas().sort_values("doc_id", kind="stable")
     labels = texts["label"].to_numpy()
-    votes = np.frombuffer(b"".join(texts["votes"]), np.uint8).reshape(-1, len(_PATTERNS))
+    votes = np.frombuffer(b"".join(texts["votes"]), np.uint8).reshape(-1, PATTERNS)
     rows = np.repeat(np.arange(len(texts)), texts["features"].map(len))
     columns = column[np.concatenate(texts["features"].to_list()).astype(int)]
     lexicon = np.zeros((len(labels), LEXICONS), bool)

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from quire.llm.shingles import byte_sums, chunks, mix
+from quire.llm.shingles import byte_sums, chunks, mix, parts
 
 STARTS = (3, 4, 5, 6, 8)
 BITS = 22
@@ -27,22 +27,23 @@ def word_features(texts: Iterable[bytes | None], wanted: np.ndarray | None = Non
     ``wanted`` (a flag for each number) only those."""
     for chunk in chunks(texts):
         data = np.frombuffer(b"\n".join(chunk) + b"\n", np.uint8)
-        edges = np.flatnonzero(np.diff(_LETTER[data], prepend=False))
-        starts, ends = edges[::2], edges[1::2]
-        sums, down = byte_sums(data)
-        owner = np.searchsorted(np.cumsum([len(t) + 1 for t in chunk]), starts, side="right")
+        text_ends = np.cumsum([len(t) + 1 for t in chunk])
         found = []
-        for long in (*lengths, None):
-            own = slice(None) if long is None else ends - starts > long
-            at = starts[own]
-            end = ends[own] if long is None else at + long
-            number = mix((sums[end] - sums[at]) * down[at] + np.uint64(long or 0)) >> np.uint64(64 - BITS)
-            if wanted is not None:
-                kept = wanted[number]
-                number, place = number[kept], owner[own][kept]
-            else:
+        for begin, part in parts(data, ~_LETTER):
+            edges = np.flatnonzero(np.diff(_LETTER[part], prepend=False, append=False))
+            starts, ends = edges[::2], edges[1::2]
+            sums, down = byte_sums(part)
+            owner = np.searchsorted(text_ends, starts + begin, side="right")
+            for long in (*lengths, None):
+                own = slice(None) if long is None else ends - starts > long
+                at = starts[own]
+                end = ends[own] if long is None else at + long
+                number = mix((sums[end] - sums[at]) * down[at] + np.uint64(long or 0)) >> np.uint64(64 - BITS)
                 place = owner[own]
-            found.append((place.astype(np.uint64) << np.uint64(BITS)) | number)
+                if wanted is not None:
+                    kept = wanted[number]
+                    number, place = number[kept], place[kept]
+                found.append((place.astype(np.uint64) << np.uint64(BITS)) | number)
         both = np.unique(np.concatenate(found))
         cuts = np.searchsorted(both, np.arange(len(chunk) + 1, dtype=np.uint64) << np.uint64(BITS))
         both &= np.uint64((1 << BITS) - 1)
