@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from quire.llm.html_blocks import Block, blocks_of
 from quire.session import prepare
 
-#: Pages to learn from, at most about, and the longest of them in blocks.
-SAMPLE_PAGES, SAMPLE_BLOCKS = 600, 200
+#: Windows of pages to learn from, at most, and the longest of them in blocks.
+SAMPLE_WINDOWS, WINDOW_BLOCKS = 600, 200
 UNITS, EPOCHS, BATCH = 12, 14, 32
 PATH_SIZE, WORD_SIZE, MEASURES = 96, 32, 4
 SIZE = PATH_SIZE + WORD_SIZE + MEASURES
@@ -44,15 +45,17 @@ def _path_vector(path: tuple[str, ...], hidden: bool) -> np.ndarray:
     return out
 
 
-def _vectors(blocks: list[Block], hidden: bool = False) -> np.ndarray:
+def _vectors(blocks: list[Block], first: int = 0, of: int = 0) -> np.ndarray:
+    """A vector for each of ``blocks``, which start at block ``first`` of a page
+    of ``of`` blocks (default: they are the page)."""
     out = np.zeros((len(blocks), SIZE), np.float32)
     for k, block in enumerate(blocks):
-        out[k, :PATH_SIZE] = _path_vector(block.path, hidden)
+        out[k, :PATH_SIZE] = _path_vector(block.path, False)
         words = block.text[:400].split()
         for word in words:
             out[k, PATH_SIZE + zlib.crc32(word.encode()) % WORD_SIZE] += 1 / len(words)
         size = len(block.text)
-        out[k, -MEASURES:] = (np.log1p(size) / 8, min(1, block.link_chars / size), k / len(blocks),
+        out[k, -MEASURES:] = (np.log1p(size) / 8, min(1, block.link_chars / size), (first + k) / (of or len(blocks)),
                               sum(block.text.count(c) for c in ".,;!?") / size * 10)
     return out
 
@@ -69,6 +72,31 @@ def _own_label(block: Block) -> int:
     return -1
 
 
+@dataclass(slots=True)
+class Window:
+    """Consecutive blocks of a page, to learn from."""
+    vectors: np.ndarray
+    hidden: np.ndarray  # the tags' part of the vectors without telling tags
+    labels: np.ndarray
+
+
+def _windows(blocks: list[Block]) -> list[Window]:
+    """A page as one window or, if it is long, its first and last window and
+    those with the most main and the most other text. So the windows of a page
+    that tells both apart hold both."""
+    labels = np.array([_own_label(b) for b in blocks], np.int8)
+    starts = range(0, len(blocks), WINDOW_BLOCKS)
+    if len(starts) > 1:
+        most = [max(starts, key=lambda s: int((labels[s:s + WINDOW_BLOCKS] == kind).sum())) for kind in (0, 1)]
+        starts = sorted({starts[0], starts[-1], *most})
+    out = []
+    for s in starts:
+        own = blocks[s:s + WINDOW_BLOCKS]
+        out.append(Window(_vectors(own, s, len(blocks)), np.array([_path_vector(b.path, True) for b in own]),
+                          labels[s:s + WINDOW_BLOCKS]))
+    return out
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -131,18 +159,20 @@ class BlockLabeller:
                 dc = np.where(on, inner * f, dc)
         return found
 
-    def fit(self, pages: list[list[Block]]) -> None:
+    def fit(self, windows: list[Window]) -> None:
         """Learn from the pages' own tags, by Adam."""
         rng = np.random.default_rng(1)
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}
-        pages, step = sorted(pages, key=len), 0
+        windows, step = sorted(windows, key=lambda w: len(w.labels)), 0
         for _ in range(EPOCHS):
-            for first in rng.permutation(range(0, len(pages), BATCH)):
-                own = pages[first:first + BATCH]
-                x, there = _stack([_vectors(p, bool(rng.random() < 0.5)) for p in own])
+            for first in rng.permutation(range(0, len(windows), BATCH)):
+                own = windows[first:first + BATCH]
+                x, there = _stack([w.vectors for w in own])
                 y = np.full(there.shape, -1)
-                for k, page in enumerate(own):
-                    y[k, :len(page)] = [_own_label(b) for b in page]
+                for k, window in enumerate(own):
+                    y[k, :len(window.labels)] = window.labels
+                    if rng.random() < 0.5:
+                        x[k, :len(window.labels), :PATH_SIZE] = window.hidden
                 step += 1
                 for name, slope in self.gradients(x, there, y).items():
                     mean, square = moments[name]
@@ -159,6 +189,29 @@ def _stack(vectors: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, np.arange(x.shape[1]) < sizes[:, None]
 
 
+def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, page in zip(batch.column("_k"), batch.column("html"), strict=True):
+            rows = [(key.as_py(), n, w.vectors.tobytes(), w.hidden.astype(np.uint8).tobytes(), w.labels.tobytes())
+                    for n, w in enumerate(_windows(blocks_of(page.as_py())))]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.binary()] * 3), strict=True)],
+                    ["_k", "n", "vectors", "hidden", "labels"])
+
+
+def _sample(pages: DataFrame) -> list[Window]:
+    """Windows of the distinct pages with the least hashes."""
+    hashed = pages.where("html is not null").select(F.xxhash64("html").alias("_k"), "html")
+    least = [r[0] for r in hashed.select("_k").distinct().orderBy("_k").limit(SAMPLE_WINDOWS).collect()]
+    windows = (hashed.where(F.col("_k").isin(least)).distinct()
+               .mapInArrow(_cut_windows, "_k bigint, n int, vectors binary, hidden binary, labels binary")
+               .orderBy("_k", "n").limit(SAMPLE_WINDOWS))
+    return [Window(np.frombuffer(r["vectors"], np.float32).reshape(-1, SIZE),
+                   np.frombuffer(r["hidden"], np.uint8).reshape(-1, PATH_SIZE),
+                   np.frombuffer(r["labels"], np.int8)) for r in windows.collect()]
+
+
 def _extract(weights: dict[str, np.ndarray] | None):
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = BlockLabeller()
@@ -186,18 +239,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     single spaces, joined by blank lines.
 
     The labeller learns from a sample of the same pages, chosen by a hash of
-    the page. Null and empty pages give an empty text, repeated rows the same
+    the page; of long pages it reads some windows. Null and empty pages give an empty text, repeated rows the same
     one. If no page tells main text from other text by its tags, all text is
     kept but that of scripts, styles and form fields.
     """
     prepare(pages.sparkSession)
-    share = min(1.0, SAMPLE_PAGES / max(1, pages.count()))
-    sample = (pages.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20)))
-              .where("length(html) < 200000").select(F.xxhash64("html").alias("_k"), "html").distinct())
-    known = [blocks_of(r["html"]) for r in sample.orderBy("_k").limit(2 * SAMPLE_PAGES).collect()]
-    known = [p for p in known if 0 < len(p) <= SAMPLE_BLOCKS]
+    known = _sample(pages)
     weights = None
-    if {0, 1} <= {_own_label(b) for p in known for b in p}:
+    if {0, 1} <= {int(label) for w in known for label in np.unique(w.labels)}:
         labeller = BlockLabeller()
         labeller.fit(known)
         weights = labeller.p

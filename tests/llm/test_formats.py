@@ -93,6 +93,19 @@ def test_main_text(spark):
     assert main_text.extract_main_text(plain).first()["text"] == "a\n\nb"
 
 
+def test_main_text_of_long_pages_only(spark):
+    """A table without any short page is learned from too."""
+    menu, notes = ("".join(f"<p>{w} {k}</p>" for k in range(40)) for w in ("Menu", "Comment"))
+    body = "".join(f"<p>A longer sentence, number {k}, of the text itself.</p>" for k in range(450))
+    page = f"<nav>{menu}</nav><article><h1>Title {{0}}</h1>{body}</article><div class='comments'>{notes}</div>"
+    rows = [(k, page.format(k)) for k in range(40)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
+    for r in found:
+        blocks = r["text"].split("\n\n")
+        assert sum(b.startswith(("Title", "A longer")) for b in blocks) >= 445
+        assert sum(b.startswith(("Menu", "Comment")) for b in blocks) <= 4
+
+
 def arc(version, records):
     """An ARC file in memory; addresses may hold spaces."""
     fields = "URL IP-address Archive-date Content-type " + ("" if version == 1 else "Result-code Checksum Location Offset Filename ")
