@@ -14,12 +14,15 @@ from dataclasses import dataclass
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|select|button|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*)>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)"
+    # Quoted values may hold any markup; where a quote doesn't close as it should, the tag ends before the next "<".
+    r"(?P<attributes>(?:[^<>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')(?=[\s/>]|[\w:-]++\s*=)|=)*+(?=>)|(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*)>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr br img".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.IGNORECASE)
+#: Names in a tag's attributes; markup in the values of others is passed over.
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)|=\s*(?:"[^"<]*+<[^"]*+"|'[^'<]*+<[^']*+')""", re.IGNORECASE)
 
 
 @dataclass(slots=True)

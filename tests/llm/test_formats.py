@@ -106,6 +106,13 @@ def test_main_text_of_long_pages_only(spark):
         assert sum(b.startswith(("Menu", "Comment")) for b in blocks) <= 4
 
 
+def test_quoted_attributes_may_hold_markup():
+    page = ("""<article data-x="<b>a</b>" class="post">one</article><nav data-y='<p class="main">'>two</nav>"""
+            """<div class="open>three</div><p class="b">four</p>""")
+    assert [(b.text, b.path) for b in blocks_of(page)] == [
+        ("one", ("article post",)), ("two", ("nav",)), ("three", ("div open",)), ("four", ("p b",))]
+
+
 def arc(version, records):
     """An ARC file in memory; addresses may hold spaces."""
     fields = "URL IP-address Archive-date Content-type " + ("" if version == 1 else "Result-code Checksum Location Offset Filename ")
