@@ -51,7 +51,7 @@ def _vectors(blocks: list[Block], first: int = 0, of: int = 0) -> np.ndarray:
     out = np.zeros((len(blocks), SIZE), np.float32)
     for k, block in enumerate(blocks):
         out[k, :PATH_SIZE] = _path_vector(block.path, False)
-        words = block.text[:400].split()
+        words = block.text.split()
         for word in words:
             out[k, PATH_SIZE + zlib.crc32(word.encode()) % WORD_SIZE] += 1 / len(words)
         size = len(block.text)

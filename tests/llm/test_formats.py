@@ -113,6 +113,12 @@ def test_quoted_attributes_may_hold_markup():
         ("one", ("article post",)), ("two", ("nav",)), ("three", ("div open",)), ("four", ("p b",))]
 
 
+def test_all_words_of_a_block_count():
+    start = "word " * 100
+    one, other = (main_text._vectors(blocks_of(f"<p>{start}{end}</p>"))[0] for end in ("apple", "lemon"))
+    assert (one != other).any()
+
+
 def arc(version, records):
     """An ARC file in memory; addresses may hold spaces."""
     fields = "URL IP-address Archive-date Content-type " + ("" if version == 1 else "Result-code Checksum Location Offset Filename ")
