@@ -4,7 +4,8 @@ Passwords and keys in assignments, access key ids and long hexadecimal runs
 follow patterns. Other keys look random, and a vocabulary learned from ordinary
 text needs many tokens for them: words average four characters a token, random
 strings under two. Strings that are long, mix letters and digits and have few
-characters a token are reported, unless they are digests, UUIDs or the like.
+characters a token are reported. Digests, UUIDs and what a pattern finds are cut
+out first, and what stands beside them is judged by itself.
 """
 
 from __future__ import annotations
@@ -30,10 +31,13 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_DIGEST = re.compile(r"(?:sha(?:1|256|384|512)-)?(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}"
-                     r"|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
-_UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Shorter strings aren't judged.
+STRING_CHARS = 20
+_STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{STRING_CHARS},}}")
+#: Digests and UUIDs, which look random but aren't secret.
+_HARMLESS = re.compile(
+    r"(?<![0-9A-Za-z])(?:sha(?:1|256|384|512)-)?(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}"
+    r"|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})(?![0-9A-Za-z])|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _FOUND = "array<struct<kind:string,start:int,end:int>>"
@@ -49,13 +53,30 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
 def _looks_random(string: str, vocabulary: tiktoken.Encoding) -> bool:
     if not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
         return False
-    if _DIGEST.fullmatch(string) or _UUID.search(string):
-        return False
     # Bounded pieces, since the encoder's time grows faster than a string.
     tokens = sum(len(vocabulary.encode_ordinary(string[k:k + 1000])) for k in range(0, len(string), 1000))
     return len(string) < CHARS_PER_TOKEN * tokens
 
 
+def _strings(text: str, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Places of long strings between the ``known`` places (sorted), digests and
+    UUIDs, without the separators next to those."""
+    reach = k = 0
+    for run in _STRING.finditer(text):
+        first, last = run.span()
+        cuts = [m.span() for m in _HARMLESS.finditer(text, first, last)]
+        while k < len(known) and known[k][0] < last:
+            cuts.append(known[k])
+            k += 1
+        reach = max(reach, first)  # a known place may reach into the next run
+        for start, end in [*sorted(cuts), (last, last)]:
+            a = reach + (first < reach < last and not text[reach].isalnum())
+            b = start - (a < start < last and not text[start - 1].isalnum())
+            if b - a >= STRING_CHARS:
+                yield a, b
+            reach = max(reach, end)
+
+
 def find_in_text(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the secrets in ``text``, in code points, by start
     and then by kind."""
@@ -64,9 +85,8 @@ def find_in_text(text: str, vocabulary: tiktoken.Encoding) -> list[tuple[str, in
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    taken = [(start, end) for _, start, end in found]
-    found += [("random", *m.span()) for m in _STRING.finditer(text)
-              if _looks_random(m[0], vocabulary) and not any(s < m.end() and e > m.start() for s, e in taken)]
+    known = sorted((start, end) for _, start, end in found)
+    found += [("random", *place) for place in _strings(text, known) if _looks_random(text[slice(*place)], vocabulary)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
