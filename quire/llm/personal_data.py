@@ -1,7 +1,8 @@
 """Personal data in texts: fixed patterns, and contexts learned from them.
 
 E-mail and IP addresses, payment cards and phone numbers follow patterns. They
-also serve as seeds: the two words before an identifier are its *context*.
+also serve as seeds: the two words before the one where an identifier starts
+are its *context*. Other words with many digits or an @ are candidates.
 Contexts and identifiers form a graph; a context is trusted as far as what
 follows it is known, and an identifier as far as its contexts are. After a few
 rounds of that, contexts with many known identifiers and hardly any others
@@ -33,10 +34,11 @@ KINDS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]",
               "length(regexp_replace(m, '[^0-9]', '')) between 8 and 15"),
 }
-#: A word with a digit or @, and the space that is searched for its context.
+#: A word with a digit or @, and what is searched for a context: the characters
+#: before a match, of which the last may belong to the same word.
 _TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 _CONTEXT_CHARS = 60
-_CONTEXT = r"(\S+\s+\S+)\s*$"
+_CONTEXT = r"(\S+\s+\S+)\s+\S*$"
 
 #: An identifier that no pattern knows has this many digits at least.
 IDENTIFIER_DIGITS = 6
@@ -47,34 +49,49 @@ CONTEXT_SUPPORT, CONTEXT_TRUST = 5, 0.9
 _SPANS = "array<struct<start:int,end:int>>"
 
 
-def _matches(pattern: str, test: str, fields: str = "", kind: str = _SPANS) -> Column:
+def _matches(pattern: str, test: str) -> Column:
     """Places of the matches of ``pattern`` in ``text`` that pass ``test``, a
-    condition on the match ``m`` and the text ``gap`` before it."""
+    condition on the match ``m``."""
     quoted = pattern.replace("\\", "\\\\")
     return F.expr(f"""aggregate(
       zip_with(regexp_extract_all(text, '{quoted}', 0), split(text, '{quoted}', -1), (m, gap) -> named_struct(
-        'before', length(gap), 'long', coalesce(length(m), 0), 'good', m is not null and ({test}) {fields})),
-      named_struct('at', 0, 'found', cast(array() as {kind})),
+        'before', length(gap), 'long', coalesce(length(m), 0), 'good', m is not null and ({test}))),
+      named_struct('at', 0, 'found', cast(array() as {_SPANS})),
       (a, x) -> named_struct('at', a.at + x.before + x.long, 'found', if(x.good, concat(a.found, array(named_struct(
-        'start', a.at + x.before, 'end', a.at + x.before + x.long{", 'context', x.context, 'value', x.value" if fields else ""}))), a.found)),
+        'start', a.at + x.before, 'end', a.at + x.before + x.long))), a.found)),
       a -> a.found)""")
 
 
 def _scan(documents: DataFrame) -> DataFrame:
-    """``documents`` with a row number, its spans by kind, and its words with
-    many digits or an @ (``tokens``), stored."""
+    """``documents`` with a row number, its spans by kind, and those of its words
+    with many digits or an @ (``_tokens``), stored."""
     none = F.expr(f"cast(array() as {_SPANS})")
-    kind = "array<struct<start:int,end:int,context:string,value:string>>"
-    token = _matches(
-        _TOKEN, f"m like '%@%' or length(regexp_replace(m, '[^0-9]', '')) >= {IDENTIFIER_DIGITS}",
-        rf""", 'context', lower(regexp_extract(right(gap, {_CONTEXT_CHARS}), '{_CONTEXT.replace(chr(92), chr(92) * 2)}', 1)),
-        'value', m""", kind)
+    token = _matches(_TOKEN, f"m like '%@%' or length(regexp_replace(m, '[^0-9]', '')) >= {IDENTIFIER_DIGITS}")
     return stored(documents.withColumn("text", F.coalesce("text", F.lit(""))).select(
         "*", F.monotonically_increasing_id().alias("_row"),
         *[F.when(F.col("text").rlike(hint), _matches(pattern, test)).otherwise(none).alias(f"_{name}")
           for name, (pattern, hint, test) in KINDS.items()],
-        F.when(F.col("text").rlike("[0-9@]"), token).otherwise(F.expr(f"cast(array() as {kind})")).alias("_tokens")),
-        "personal-data")
+        F.when(F.col("text").rlike("[0-9@]"), token).otherwise(none).alias("_tokens")), "personal-data")
+
+
+def _in_context(found: DataFrame) -> DataFrame:
+    """Each seed (``known`` 1) and candidate (0) with its row, place, ``value``
+    and ``context``; those without a context are left out."""
+    quoted = _CONTEXT.replace("\\", "\\\\")
+    # Substrings are counted from the start of a string, so they are taken from
+    # overlapping pieces of the text: c[k] has 2,000 characters from 1,000 k on.
+    piece = "substring(c[cast({0} div 1000 as int)], {0} % 1000 + 1, {1})"
+    before = piece.format(f"greatest(s.start - {_CONTEXT_CHARS}, 0)", f"least(s.start, {_CONTEXT_CHARS})")
+    one = f"""named_struct('start', s.start, 'end', s.end, 'known', {{}}, 'value', if(s.end - s.start <= 1000,
+      {piece.format("s.start", "s.end - s.start")}, substring(text, s.start + 1, s.end - s.start)),
+      'context', lower(regexp_extract({before}, '{quoted}', 1)))"""
+    return (found.select("_row", "text", "_tokens", F.concat(*[F.col(f"_{k}") for k in KINDS]).alias("_seeds"))
+            .where("size(_seeds) + size(_tokens) > 0")
+            .select("_row", F.explode(F.expr(f"""flatten(transform(
+              array(transform(sequence(0, length(text) div 1000), k -> substring(text, 1000 * k + 1, 2000))),
+              c -> concat(transform(_seeds, s -> {one.format(1)}), transform(
+                filter(_tokens, t -> not exists(_seeds, s -> s.start < t.end and s.end > t.start)), s -> {one.format(0)}))))""")).alias("t"))
+            .select("_row", "t.*").where("context != ''"))
 
 
 def _trusted_contexts(tokens: DataFrame) -> DataFrame:
@@ -101,10 +118,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     one without spans."""
     prepare(documents.sparkSession)
     found = _scan(documents)
-    base = F.concat(*[F.col(f"_{k}") for k in KINDS])
-    tokens = (found.where(F.size("_tokens") > 0).select("_row", base.alias("_base"), F.explode("_tokens").alias("t"))
-              .select("_row", "t.*", F.expr("exists(_base, s -> s.start < t.end and s.end > t.start)").cast("int").alias("known"))
-              .where("context != ''"))
+    tokens = _in_context(found)
     new = (tokens.where("known = 0").join(_trusted_contexts(tokens), "context")
            .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_other")))
     return (found.join(stored(new, "revealed"), "_row", "left")
