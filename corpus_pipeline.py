@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm.contamination import drop_contaminated
+from quire.llm.contamination import cut_benchmark_passages
 from quire.llm.near_duplicates import drop_near_duplicates
 from quire.llm.packing import pack_documents
 from quire.llm.personal_data import mask_personal_data
@@ -29,8 +29,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which benchmark passages aren't a considerable part."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents of which benchmark passages aren't a considerable part, with
+    those passages cut out."""
+    return cut_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

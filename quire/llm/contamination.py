@@ -213,10 +213,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without contaminated ones; from the others, the words of
-    shared passages are cut. Columns stay as they are."""
+    shared passages are cut. Other columns stay as they are, except that
+    ``n_chars``, if there, follows the new text."""
     found = find_benchmark_passages(wrapped(documents), benchmark).where("not contaminated")
     kept = found.select("_document", "text", "hits")
-    return unwrapped(kept.mapInArrow(_cut, kept.drop("hits").schema), documents.columns)
+    return unwrapped(kept.mapInArrow(_cut, kept.drop("hits").schema), documents.columns,
+                     n_chars=F.length("text").cast("bigint"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
