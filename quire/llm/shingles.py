@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(7)

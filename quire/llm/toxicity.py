@@ -121,12 +121,15 @@ def _telling(known: DataFrame, toxic: int, clean: int) -> DataFrame:
 def _only(telling: np.ndarray):
     """Keep the telling features, as their places in ``telling``."""
     def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.full(1 << BITS, -1, np.int32)
-        place[telling] = np.arange(len(telling))
+        order = np.argsort(telling, kind="stable").astype(np.int32)
+        known = telling[order]
         for batch in batches:
-            own = [place[f.values.to_numpy()] for f in batch.column("features")]
-            yield batch.set_column(batch.schema.get_field_index("features"), "features",
-                                   pa.array([o[o >= 0] for o in own], pa.list_(pa.int32())))
+            own = []
+            for features in batch.column("features"):
+                features = features.values.to_numpy()
+                at = np.minimum(np.searchsorted(known, features), len(known) - 1)
+                own.append(order[at[known[at] == features]])
+            yield batch.set_column(batch.schema.get_field_index("features"), "features", pa.array(own, pa.list_(pa.int32())))
     return only
 
 
@@ -157,16 +160,18 @@ def learn_toxicity(known: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
 
 
 def _score(bias: float, telling: np.ndarray, own: np.ndarray):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros(1 << BITS)
-        weights[telling] = own
-        wanted = weights != 0
-        for batch in batches:
-            total = np.array([bias + weights[f].sum() for f in word_features(batch.column("_bytes").to_pylist(), wanted)])
-            keep = [c for c in batch.schema.names if c not in ("_bytes", "score")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))), pa.float64())],
-                [*keep, "score"])
+    """The score of a column of texts in UTF-8."""
+    known, first = np.unique(telling, return_index=True)
+    weights = own[first]
+
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        wanted = np.zeros(1 << BITS, bool)
+        wanted[known] = True
+        for texts in columns:
+            total = np.array([bias + weights[np.searchsorted(known, f)].sum()
+                              for f in word_features((t.as_py() for t in texts), wanted)])
+            yield pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))), pa.float64())
     return score
 
 
@@ -175,17 +180,18 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 4, fold
     higher is more toxic), learned from ``labels`` (``doc_id``, ``toxic``)
     outside the fold ``fold`` of ``folds``.
 
-    Every row is scored by its whole text; null and empty texts get the score
-    of a text without any known word. Repeated rows are scored each. Without
-    toxic labels all scores are low.
+    Every row is scored by its whole text, very long ones in parts; null and
+    empty texts get the score of a text without any known word. Repeated rows
+    are scored each. Without toxic labels all scores are low, and an empty
+    table stays empty. Other columns stay as they are, but for ``score``.
     """
     prepare(documents.sparkSession)
     sample = training_labels(labels, "toxic", in_fold("doc_id", folds, fold), LABELLED_ROWS)
     known = (documents.join(sample, "doc_id").select("doc_id", "label", F.col("text").cast("binary").alias("_bytes"))
              .mapInArrow(_examples, "doc_id bigint, label int, features array<int>, votes binary"))
     bias, telling, weights = learn_toxicity(stored(known, "toxicity-examples"))
-    current = documents.drop("score").withColumns({"_bytes": F.col("text").cast("binary"), "score": F.lit(0.0)})
-    return current.mapInArrow(_score(bias, telling, weights), current.drop("_bytes").schema)
+    score = _score(bias, telling, weights)
+    return documents.withColumn("score", score(F.col("text").cast("binary")))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
