@@ -12,14 +12,17 @@ import re
 from dataclasses import dataclass
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|button|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg\b[^>]*/>|<(?P<aside>select|button|svg)\b[^>]*>(?:(?!<(?P=aside)\b).)*?</(?P=aside)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)"
     # Quoted values may hold any markup; where a quote doesn't close as it should, the tag ends before the next "<".
     r"(?P<attributes>(?:[^<>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')(?=[\s/>]|[\w:-]++\s*=)|=)*+(?=>)|(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*)>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr br img".split())
+#: Their text isn't the page's. Where their end tag lacks, they end with the element around them.
+_ASIDE = frozenset(("select", "button", "svg"))
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Names in a tag's attributes; markup in the values of others is passed over.
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)|=\s*(?:"[^"<]*+<[^"]*+"|'[^'<]*+<[^']*+')""", re.IGNORECASE)
@@ -43,7 +46,7 @@ def blocks_of(page: str) -> list[Block]:
     def close() -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
-        if text:
+        if text and _ASIDE.isdisjoint(name for name, _ in stack):
             out.append(Block(tuple(label for _, label in stack), text, links))
         parts.clear()
         links = 0
@@ -69,7 +72,7 @@ def blocks_of(page: str) -> list[Block]:
                     del stack[k:]
                     break
         elif tag not in _EMPTY:
-            if stack and stack[-1][0] == "p":
+            if stack and stack[-1][0] == "p" and tag not in _ASIDE:
                 stack.pop()
             if tag in ("li", "tr", "td", "dt", "dd") and stack and stack[-1][0] == tag:
                 stack.pop()

@@ -144,8 +144,7 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     counted = stored(with_statistics(texts), "text-statistics")
     counted = counted.withColumns({k: F.expr(v) for k, v in RULE_STATISTICS.items()})
     marked = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-    share = LABELLED_ROWS / max(1, marked.count())
-    sample = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20)))
+    sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(LABELLED_ROWS)
     labelled = stored(counted.join(sample, "doc_id").select(
         "doc_id", *RULE_STATISTICS, F.when(F.col("quality") == 0, 1).otherwise(0).alias("bad")), "labelled")
     rules = learn_rules(labelled)

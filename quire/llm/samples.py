@@ -12,10 +12,9 @@ def in_fold(doc_id: str, folds: int, fold: int):
 
 
 def training_labels(labels: DataFrame, label: str, held_out, most: int) -> DataFrame:
-    """About ``most`` rows (``doc_id``, ``label`` 0 or 1), one for each
+    """At most ``most`` rows (``doc_id``, ``label`` 0 or 1), one for each
     document, without those ``held_out``; null ids and labels are left out.
-    A hash of the id chooses, so the same documents come again."""
+    Those with the least hashes of their ids are taken, so the same come again."""
     own = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out)
            .groupBy("doc_id").agg(F.max((F.col(label) != 0).cast("int")).alias("label")))
-    share = min(1.0, most / max(1, own.count()))
-    return own.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return own.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)

@@ -70,6 +70,12 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(table.limit(0)).count() == 0
 
 
+def test_text_after_open_or_empty_elements_stays():
+    page = ('<article><svg width="1"/><p>One</p><div><select><option>Pick</div><p>Two <button>Like</button> three</p>'
+            "<section><button>Share</section><!--><p>Four</p><!---><p>Five</p></article>")
+    assert [b.text for b in blocks_of(page)] == ["One", "Two three", "Four", "Five"]
+
+
 def test_blocks_of_broken_pages():
     page = ('<body><nav><a href="/">Home</a></nav><div class="post x"><p>One &amp; <b>two<br>three<p>Four\n five</b></p></div>'
             '<script>var t = "</p>";</script><!-- <p>no</p> --></span><ul><li>a<li>b</ul>end <![x]><style>p{}')
