@@ -107,9 +107,9 @@ def upsert_book_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed by (site, title), oldest first; returns the merged catalogue."""
     root = fresh_dir(spark, "catalogue")
     pages = _t(spark, data_dir, "listing_pages")
-    state = merge.VersionedTable(root)
+    state = merge.KeyedTable(root, ["site", "title"], catalogue.merge_catalogue_partials)
     for batch in merge.batches_by_year(pages, "fetched_at"):
-        catalogue.upsert_catalogue(state, batch)
+        state.merge(catalogue.catalogue_partials(batch))
     return catalogue.catalogue_view(state.read(spark))
 
 
