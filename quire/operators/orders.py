@@ -118,3 +118,27 @@ def merge_snapshots(snapshots: DataFrame) -> DataFrame:
             .select("order_id", *[F.col(f"r.{c}").alias(c) for c in CONTENT],
                     "last_snapshot",
                     (F.col("last_snapshot") != F.col("newest")).alias("deleted")))
+
+
+def changed_ranges(snapshots: DataFrame, size: int = 100) -> DataFrame:
+    """Ranges of ``size`` order ids whose rows differ between a snapshot and
+    the one before, with their distinct rows before and after.
+
+    Each range of a snapshot shrinks to a row count and a digest that doesn't
+    depend on the order of rows; only those are compared, never the rows. Nulls
+    count as values of their own.
+    """
+    content = [x for c in ORDER_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
+    ranges = (distinct_snapshot_rows(snapshots)
+              .groupBy("snapshot", (F.col("order_id") - F.pmod("order_id", F.lit(size))).alias("range_start"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*content)).alias("digest"),
+                   F.bit_xor(F.xxhash64(F.lit(1), *content)).alias("second")))
+    ranges = stored(ranges, "range-digests")
+    pairs = stamp_pairs(snapshots).where(F.col("previous").isNotNull())
+    new = ranges.join(pairs.select("snapshot"), "snapshot").select(
+        "snapshot", "range_start", F.struct("rows", "digest", "second").alias("after"))
+    old = ranges.withColumnRenamed("snapshot", "previous").join(pairs, "previous").select(
+        "snapshot", "range_start", F.struct("rows", "digest", "second").alias("before"))
+    return (new.join(old, ["snapshot", "range_start"], "full_outer").where(~F.col("before").eqNullSafe(F.col("after")))
+            .select("snapshot", "range_start", F.coalesce("before.rows", F.lit(0)).alias("rows_before"),
+                    F.coalesce("after.rows", F.lit(0)).alias("rows_after")))

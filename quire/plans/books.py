@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import catalogue, orders, search as search_ops
 from quire.operators.clusters import connected_components
+from quire.operators.field_types import search_field_drift as field_drift
 from quire.operators.master import book_master
+from quire.operators.ranking import rank_books
 from quire.plans import book_refresh, landing_csv, merge, publish, sinks
 from quire.session import fresh_dir, prepare
 from quire.sources import listing, search
@@ -42,6 +44,11 @@ def sales_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.snapshot_changes(_t(spark, data_dir, "order_snapshots"))
 
 
+def snapshot_changed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of order ids to send to bring a copy of the snapshot before up to date."""
+    return orders.changed_ranges(_t(spark, data_dir, "order_snapshots"))
+
+
 def merge_sales_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshot series into the current order table, written as a
     table and read back."""
@@ -142,6 +149,16 @@ def search_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.response_validation(_t(spark, data_dir, "search_responses"))
 
 
+def search_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and types that the search service returned, by month."""
+    return field_drift(_t(spark, data_dir, "search_responses"))
+
+
+def rank_books_for_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten own books that answer each configured search best."""
+    return rank_books(*(_t(spark, data_dir, name) for name in ("search_terms", "listing_pages", "search_responses")))
+
+
 def search_docs_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.typed_docs(_t(spark, data_dir, "search_responses"))
 

@@ -11,6 +11,7 @@ together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +131,28 @@ def csv_records(files: DataFrame, columns: list[str]) -> DataFrame:
     return files.select("file_id", "content").mapInArrow(_aligned_batches(list(columns)), ddl)
 
 
+_VALUE_SCHEMA = pa.schema([("kind", pa.string()), ("column", pa.string()), ("value", pa.string())])
+
+
+def _column_values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for kind, content in zip(batch.column("kind").to_pylist(), batch.column("content"), strict=True):
+            names = list(dict.fromkeys(csv_text.read(content.as_py())[0]))
+            yield from ((kind, name, None) for name in names)
+            for row in csv_text.aligned(content.as_py(), names):
+                yield from ((kind, name, value) for name, value in zip(names, row, strict=True) if value is not None)
+
+
+def column_values(files: DataFrame) -> DataFrame:
+    """Every non-empty value of eligible files that aren't blank, with the
+    file's kind and its column's header name. Each column of a file also has
+    one row without a value, so columns that are always empty show."""
+    ship_package(files.sparkSession)
+    kinds = eligible_files(files).select(kind_of(header_of(F.col("content"))).alias("kind"), "content")
+    return kinds.where(F.col("kind") != "blank").mapInArrow(
+        lambda batches: record_batches(_column_values(batches), _VALUE_SCHEMA), "kind string, column string, value string")
+
+
 TRANSACTION_COLUMNS = ["id", "product", "price", "quantity", "date"]
 _TRANSACTION_SCHEMA = pa.schema([("file_id", pa.int64()), ("record", pa.int32())]
                                 + [(c, pa.string()) for c in TRANSACTION_COLUMNS]
@@ -248,3 +271,22 @@ def landed_sales_snapshots(files: DataFrame) -> DataFrame:
     return recs.select("store", "snapshot", as_long(F.col("id")).alias("order_id"),
                        "book_title", as_int(F.col("quantity")).alias("quantity"),
                        as_double(F.col("price")).alias("price"))
+
+
+def column_matches(files: DataFrame) -> DataFrame:
+    """For each pair of the fifteen columns, the number of distinct values in
+    each and in both, estimated.
+
+    All columns are sketched in one pass. A Theta sketch of 2**14 hashes is off
+    by under 1% in most cases, and sketches can be intersected, so no pair of
+    columns is joined.
+    """
+    names = sorted(CONSOLIDATED_COLUMNS)
+    sketches = consolidated(files).agg(*[F.theta_sketch_agg(c, 14).alias(c) for c in names])
+
+    def pair(a: str, b: str) -> Column:
+        return F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                        F.theta_sketch_estimate(a).alias("distinct_a"), F.theta_sketch_estimate(b).alias("distinct_b"),
+                        F.theta_sketch_estimate(F.theta_intersection(a, b)).alias("shared"))
+
+    return sketches.select(F.inline(F.array(*[pair(a, b) for a, b in combinations(names, 2)])))

@@ -31,6 +31,7 @@ JOBS = {
     "sales_title_revenue": books.sales_title_revenue,
     "sales_snapshot_dedup": books.sales_snapshot_dedup,
     "sales_snapshot_changes": books.sales_snapshot_changes,
+    "snapshot_changed_ranges": books.snapshot_changed_ranges,
     "merge_sales_snapshots": books.merge_sales_snapshots,
     "snapshot_sales_table": books.snapshot_sales_table,
     "search_response_validation": books.search_response_validation,
