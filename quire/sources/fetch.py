@@ -9,9 +9,9 @@ should be written (materialised) before being reused.
 
 The transport is pluggable: :func:`urllib_transport` talks HTTP; any
 callable taking the request row (a dict) and a timeout and returning
-:class:`Response` can stand in (for example one that replays recorded
-responses). Connection errors and timeouts are retried; HTTP error statuses
-are recorded, not retried.
+:class:`Response` can stand in, as :func:`recorded_transport` does. Connection
+errors and timeouts are retried; HTTP error statuses are recorded, and retried
+if asked for.
 """
 
 from __future__ import annotations
@@ -55,6 +55,14 @@ def urllib_transport(request: dict, timeout: float) -> Response:
         return Response(e.code, e.headers.get("Content-Type") if e.headers else None, e.read())
 
 
+def recorded_transport(request: dict, timeout: float) -> Response:
+    """The next of the ``answers`` (``status`` and ``body``) that a request
+    carries, in place of the web."""
+    answer = request["answers"].pop(0)
+    body = answer["body"]
+    return Response(answer["status"], "text/plain; charset=utf-8", None if body is None else body.encode())
+
+
 def decode_body(body: bytes | None, content_type: str | None) -> str | None:
     """Decode by the declared charset, else UTF-8 (undecodable bytes replaced)."""
     if body is None:
@@ -71,24 +79,27 @@ def decode_body(body: bytes | None, content_type: str | None) -> str | None:
 
 
 def fetch_one(request: dict, transport: Transport, timeout: float, retries: int,
-              backoff: float) -> tuple[Response | None, str | None, int]:
-    """Fetch with up to ``retries`` further attempts after a connection error."""
+              backoff: float, until_ok: bool = False) -> tuple[Response | None, str | None, int]:
+    """Fetch with up to ``retries`` further attempts after a connection error
+    and, with ``until_ok``, after an answer whose status isn't 200."""
     attempts = 0
-    error = None
+    error = last = None
     while attempts <= retries:
         attempts += 1
         try:
-            return transport(request, timeout), None, attempts
+            last, error = transport(request, timeout), None
+            if last.status == 200 or not until_ok:
+                return last, None, attempts
         except ValueError as e:  # not an address: trying again is no use
             return None, f"{type(e).__name__}: {e}", attempts
         except (OSError, http.client.HTTPException) as e:
-            error = f"{type(e).__name__}: {e}"
-            if attempts <= retries and backoff > 0:
-                time.sleep(backoff * (2 ** (attempts - 1)))
-    return None, error, attempts
+            last, error = None, f"{type(e).__name__}: {e}"
+        if attempts <= retries and backoff > 0:
+            time.sleep(backoff * (2 ** (attempts - 1)))
+    return last, error, attempts
 
 
-def _fetch_batches(transport: Transport, timeout: float, retries: int, backoff: float):
+def _fetch_batches(transport: Transport, timeout: float, retries: int, backoff: float, until_ok: bool):
     names = ["request_id", "url", "status", "content_type", "body", "error", "attempts"]
     schema = pa.schema([("request_id", pa.int64()), ("url", pa.string()),
                         ("status", pa.int32()), ("content_type", pa.string()),
@@ -98,7 +109,8 @@ def _fetch_batches(transport: Transport, timeout: float, retries: int, backoff:
         for batch in batches:
             out: dict[str, list] = {n: [] for n in names}
             for row in batch.to_pylist():
-                resp, error, attempts = fetch_one(row, transport, timeout, retries, backoff)
+                own = retries if row.get("retries") is None else min(retries, row["retries"])
+                resp, error, attempts = fetch_one(row, transport, timeout, own, backoff, until_ok)
                 out["request_id"].append(row["request_id"])
                 out["url"].append(row["url"])
                 out["status"].append(resp.status if resp else None)
@@ -111,10 +123,11 @@ def _fetch_batches(transport: Transport, timeout: float, retries: int, backoff:
 
 
 def fetch(requests: DataFrame, transport: Transport = urllib_transport, timeout: float = 30.0,
-          retries: int = 3, backoff: float = 0.5, connections: int = 8) -> DataFrame:
+          retries: int = 3, backoff: float = 0.5, connections: int = 8, until_ok: bool = False) -> DataFrame:
     """Fetch every request row (``request_id``, ``url``, plus whatever the
-    transport reads) and return one response row per request."""
+    transport reads) and return one response row per request. A column
+    ``retries`` allows a request fewer than the others."""
     ship_package(requests.sparkSession)
     spread = requests.repartition(connections)
-    return spread.mapInArrow(_fetch_batches(transport, timeout, retries, backoff),
+    return spread.mapInArrow(_fetch_batches(transport, timeout, retries, backoff, until_ok),
                              RESPONSE_SCHEMA)
