@@ -13,6 +13,7 @@ from quire.operators.clusters import connected_components
 from quire.operators.field_types import search_field_drift as field_drift
 from quire.operators.master import book_master
 from quire.operators.ranking import rank_books
+from quire.operators.refetching import refetch_plan
 from quire.plans import book_refresh, landing_csv, merge, publish, sinks
 from quire.session import fresh_dir, prepare
 from quire.sources import listing, search
@@ -81,6 +82,11 @@ def scrape_listing_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_csv.land_card_records(_t(spark, data_dir, "listing_pages"), out)
 
 
+def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to fetch each catalogue page, with one fetch a day for each on average."""
+    return refetch_plan(_t(spark, data_dir, "listing_pages"))
+
+
 def scraped_card_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product card with title, price, star rating and availability."""
     return listing.card_detail_records(_t(spark, data_dir, "listing_pages"))
