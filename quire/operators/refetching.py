@@ -96,7 +96,7 @@ def refetch_plan(pages: DataFrame) -> DataFrame:
     seen = cards(pages).groupBy("page_id").agg(F.xxhash64(prices).alias("prices"))
     fetches = stored(pages.select("page_id", "url", "fetched_at").join(seen, "page_id"), "page-prices")
     before = fetches.select(F.col("page_id").alias("previous_id"), F.col("fetched_at").alias("earlier"), F.col("prices").alias("old"))
-    gap = (F.unix_micros("fetched_at") - F.unix_micros("earlier")) / 86_400e6
+    gap = (F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(F.col("earlier").cast("timestamp"))) / 86_400e6
     pairs = (previous_id(fetches.select("page_id", "url", "fetched_at"), ["url"], "fetched_at", "page_id")
              .join(fetches.select("page_id", "prices"), "page_id").join(before, "previous_id")
              .select("url", gap.alias("gap"), (F.col("prices") != F.col("old")).alias("changed")).where("gap > 0"))

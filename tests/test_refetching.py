@@ -8,7 +8,7 @@ import pytest
 
 from quire.operators.refetching import refetch_plan
 
-SCHEMA = "page_id long, url string, fetched_at timestamp, status int, content_type string, html string"
+SCHEMA = "page_id long, url string, fetched_at timestamp_ntz, status int, content_type string, html string"
 
 
 def _solve(function, low, high):
