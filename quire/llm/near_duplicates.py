@@ -10,9 +10,12 @@ group. The search runs in five steps, each a Spark job over the whole table:
 2. Registers are cut into bands. Classes that agree in a band are candidates;
    each is tied to one class of the band's bucket, never to all of them. A pair
    at a similarity of 0.75 is missed with a probability of 3 in a million.
-3. Connected candidates form clusters. A cluster too large for one task is
-   dealt into blocks, and every pair of blocks is compared in a task of its
-   own, so memory stays bounded and no pair is left out.
+3. Connected candidates form clusters. Texts of one template can chain into a
+   huge cluster though few of them are alike. A cluster too large for one task
+   is therefore split: members that share a band are compared by their sketches,
+   and only those that may be alike stay together. What is still too large is
+   dealt into blocks, and every pair of blocks is compared in a task of its own,
+   so memory stays bounded and no pair is left out.
 4. Within a task, sketches rule out most pairs; the others are compared on
    their full shingle sets. Pairs that other links already join are skipped,
    so a task returns fewer links than it has classes.
@@ -39,8 +42,10 @@ from quire.session import prepare, stored
 BANDS, ROWS = 48, 5
 #: Shingles in a block of a large cluster; two blocks meet in a task.
 BLOCK_SHINGLES = 1 << 20
-#: An estimate this far under the limit is out of reach of a true link.
+#: An estimate this far under the limit is out of reach of a true link. Sketches
+#: of sets with at most ``SMALL_SET`` shingles rule nothing out.
 ESTIMATE_SLACK = 0.2
+SMALL_SET = 64
 
 _SKETCH = "doc_id bigint, text_key bigint, n_shingles bigint, set_hi bigint, set_lo bigint, registers binary"
 _LINK = "u bigint, v bigint"
@@ -82,27 +87,57 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("class_id"), pa.array(sets, pa.binary())], ["class_id", "shingles"])
 
 
-def _links(ids: np.ndarray, block: np.ndarray, sets: list[np.ndarray],
-           registers: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Links that join the linked members of one cluster. With two blocks at
-    hand only pairs across them are compared."""
-    sizes = np.array([len(s) for s in sets])
+class _Members:
+    """Classes that meet in a task. With two blocks at hand only pairs across
+    them are compared; pairs that other links already join are skipped."""
+
+    def __init__(self, rows: pd.DataFrame, percent: int):
+        self.ids, self.block = rows["class_id"].to_numpy(), rows["block"].to_numpy()
+        self.sizes = rows["n_shingles"].to_numpy()
+        self.registers = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(rows), -1)
+        self.group = np.arange(len(rows))
+        self.percent = percent
+        self._across = len(np.unique(self.block)) > 1
+        self._sketcher = Sketcher(BANDS * ROWS)
+
+    def candidates(self, a: int) -> np.ndarray:
+        """Later members that sizes and sketches allow a link with ``a``."""
+        sizes, rest = self.sizes, slice(a + 1, None)
+        fits = ((100 * np.minimum(sizes[rest], sizes[a]) >= self.percent * np.maximum(sizes[rest], sizes[a]))
+                & (self.group[rest] != self.group[a]))
+        if self._across:
+            fits &= self.block[rest] != self.block[a]
+        other = np.flatnonzero(fits) + a + 1
+        if len(other) and sizes[a] > SMALL_SET:
+            likely = self._sketcher.similarity(self.registers[a], self.registers[other])
+            other = other[likely >= self.percent / 100 - ESTIMATE_SLACK]
+        return other
+
+    def join(self, a: int, others: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of ``a`` with one member of each group among ``others``."""
+        groups, first = np.unique(self.group[others], return_index=True)
+        self.group[np.isin(self.group, groups)] = self.group[a]
+        for b in others[first]:
+            yield int(self.ids[a]), int(self.ids[b])
+
+
+def _likely_links(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join the members which may be alike by their sketches."""
+    members = _Members(rows, percent)
+    for a in range(len(rows) - 1):
+        yield from members.join(a, members.candidates(a))
+
+
+def _links(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join the members which are alike by their shingles."""
+    members = _Members(rows, percent)
+    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
     numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sizes = members.sizes
     starts = np.concatenate(([0], np.cumsum(sizes)))
     mine = np.zeros(numbers.max() + 1, bool)
-    sketcher = Sketcher(BANDS * ROWS)
-    across = len(np.unique(block)) > 1
-    group = np.arange(len(ids))
-    for a in range(len(ids) - 1):
-        rest = slice(a + 1, len(ids))
-        fits = ((100 * np.minimum(sizes[rest], sizes[a]) >= percent * np.maximum(sizes[rest], sizes[a]))
-                & (group[rest] != group[a]))
-        if across:
-            fits &= block[rest] != block[a]
-        other = np.flatnonzero(fits) + a + 1
-        if len(other) > 8 and sizes[a] > 64:
-            likely = sketcher.similarity(registers[a], registers[other]) >= percent / 100 - ESTIMATE_SLACK
-            other = other[likely]
+    for a in range(len(rows) - 1):
+        other = members.candidates(a)
         if not len(other):
             continue
         own = numbers[starts[a]:starts[a + 1]]
@@ -111,49 +146,64 @@ def _links(ids: np.ndarray, block: np.ndarray, sets: list[np.ndarray],
         begins = np.concatenate(([0], np.cumsum(sizes[other])[:-1]))
         common = np.add.reduceat(mine[held].astype(np.int64), begins)
         mine[own] = False
-        for b in other[100 * common >= percent * (sizes[a] + sizes[other] - common)]:
-            if group[b] != group[a]:
-                group[group == group[b]] = group[a]
-                yield int(ids[a]), int(ids[b])
+        yield from members.join(a, other[100 * common >= percent * (sizes[a] + sizes[other] - common)])
 
 
-def _compare(percent: int):
+def _compare(links, percent: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, cluster in rows.groupby("cluster", sort=False):
-            cluster = cluster.drop_duplicates("class_id")
             if len(cluster) > 1:
-                found += _links(
-                    cluster["class_id"].to_numpy(), cluster["block"].to_numpy(),
-                    [np.frombuffer(s, np.uint64) for s in cluster["shingles"]],
-                    np.frombuffer(b"".join(cluster["registers"]), np.uint16).reshape(len(cluster), -1),
-                    percent)
+                found += links(cluster, percent)
         return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
     return compare
 
 
-def _clusters(classes: DataFrame) -> DataFrame:
+def _bands(classes: DataFrame) -> DataFrame:
+    return (classes.where("n_shingles > 0").select("class_id", "registers")
+            .mapInArrow(_band_batches, "band bigint, class_id bigint"))
+
+
+def _with_centers(links: DataFrame) -> DataFrame:
+    """(class_id, cluster) of all that ``links`` connect."""
+    least = stored(star_components(links), "clusters")
+    return least.select(F.col("u").alias("class_id"), F.col("v").alias("cluster")).unionByName(
+        least.select(F.col("v").alias("class_id"), F.col("v").alias("cluster")).distinct())
+
+
+def _clusters(bands: DataFrame) -> DataFrame:
     """(class_id, cluster) of the classes that share a band with another."""
-    bands = (classes.where("n_shingles > 0").select("class_id", "registers")
-             .mapInArrow(_band_batches, "band bigint, class_id bigint"))
-    bands = stored(bands, "bands")
     centers = (bands.groupBy("band").agg(F.min("class_id").alias("v"), F.max("class_id").alias("_last"))
                .where("v < _last").select("band", "v"))
-    ties = (bands.join(centers, "band").where("class_id > v")
-            .select(F.col("class_id").alias("u"), "v").distinct())
-    least = stored(star_components(ties), "clusters")
-    return least.select(F.col("u").alias("class_id"), F.col("v").alias("cluster")).unionByName(
-        least.select(F.col("v").alias("class_id"), F.col("v").alias("cluster")).distinct())
+    return _with_centers(bands.join(centers, "band").where("class_id > v")
+                         .select(F.col("class_id").alias("u"), "v").distinct())
+
+
+def _split(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with clusters too large for one task split up: only members
+    that share a band and may be alike by their sketches stay connected. Those
+    that are like no other are left out."""
+    large = stored(members.groupBy("cluster").agg(F.sum("n_shingles").alias("_weight"))
+                   .where(F.col("_weight") > BLOCK_SHINGLES).select("cluster"), "large-clusters")
+    if large.isEmpty():
+        return members
+    wide = stored(members.join(large, "cluster"), "large-members")
+    buckets = _bands(wide).select("class_id", F.col("band").alias("cluster"), F.lit(BANDS * ROWS).alias("weight"))
+    likely = (_tasks(buckets).join(wide.select("class_id", "n_shingles", "registers"), "class_id")
+              .groupBy("task", "low", "high").applyInPandas(_compare(_likely_links, percent), _LINK))
+    parts = wide.drop("cluster").join(_with_centers(likely), "class_id")
+    return members.join(large, "cluster", "left_anti").unionByName(parts)
 
 
 def _tasks(members: DataFrame) -> DataFrame:
-    """Deal clusters to tasks: small ones share a task, large ones are cut
-    into blocks, with a task for every pair of blocks."""
-    weight = F.sum("n_shingles").alias("weight")
-    clusters = members.groupBy("cluster").agg(weight)
-    tasks = 1 + (clusters.agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES
-    clusters = clusters.select("cluster", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = members.join(clusters, "cluster").withColumn(
+    """Deal clusters of two or more to tasks by their ``weight``: small ones
+    share a task, large ones are cut into blocks, with a task for every pair
+    of blocks."""
+    clusters = (members.groupBy("cluster").agg(F.sum("weight").alias("_weight"), F.count(F.lit(1)).alias("_size"))
+                .where("_size > 1"))
+    tasks = 1 + (clusters.agg(F.sum("_weight")).first()[0] or 0) // BLOCK_SHINGLES
+    clusters = clusters.select("cluster", F.ceil(F.col("_weight") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    dealt = members.drop("weight").join(clusters, "cluster").withColumn(
         "block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
     one = dealt.where("blocks = 1").select(
         "*", F.lit(-1).cast("bigint").alias("task"), F.pmod(F.xxhash64("cluster"), F.lit(tasks)).cast("int").alias("low"),
@@ -165,6 +215,22 @@ def _tasks(members: DataFrame) -> DataFrame:
     return one.unionByName(many)
 
 
+def _class_sets(keyed: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
+    """(class_id, shingles) of ``members``, each from one text. Rows that repeat
+    an id with its text are reduced to one before they are hashed."""
+    own = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text"))
+    wanted = members.select("class_id", "_doc", "_text")
+    repeated = stored(rows.where("n_shingles > 0").groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("_copies"))
+                      .where("_copies > 1").join(wanted, own).select("class_id"), "repeated")
+    if repeated.isEmpty():
+        texts = keyed.join(wanted, own).select("class_id", "text")
+    else:
+        once = keyed.join(wanted.join(repeated, "class_id", "left_anti"), own).select("class_id", "text")
+        many = keyed.join(wanted.join(repeated, "class_id"), own)
+        texts = once.unionByName(many.groupBy("class_id").agg(F.first("text").alias("text")))
+    return texts.mapInArrow(_set_batches, "class_id bigint, shingles binary")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     """The near-duplicate group of every row of ``documents`` (columns
     ``doc_id`` and ``text``; others are ignored).
@@ -191,13 +257,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         .select(F.monotonically_increasing_id().alias("class_id"), "set_hi", "set_lo", "least_doc", "n_shingles",
                 F.col("_of.doc_id").alias("_doc"), F.col("_of.text_key").alias("_text"), "_of.registers"), "classes")
 
-    members = stored(_clusters(classes).join(classes, "class_id").select(
+    members = stored(_clusters(stored(_bands(classes), "bands")).join(classes, "class_id").select(
         "class_id", "cluster", "n_shingles", "registers", "_doc", "_text"), "members")
-    wanted = members.select("class_id", "_doc", "_text")
-    texts = keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text")))
-    sets = texts.select("class_id", "text").mapInArrow(_set_batches, "class_id bigint, shingles binary")
-    links = (_tasks(members.select("class_id", "cluster", "n_shingles", "registers"))
-             .join(sets, "class_id").groupBy("task", "low", "high").applyInPandas(_compare(percent), _LINK))
+    members = _split(members, percent)
+    links = (_tasks(members.select("class_id", "cluster", "n_shingles", "registers", F.col("n_shingles").alias("weight")))
+             .join(_class_sets(keyed, rows, members), "class_id")
+             .groupBy("task", "low", "high").applyInPandas(_compare(_links, percent), _LINK))
 
     groups = star_components(links).select(F.col("u").alias("class_id"), F.col("v").alias("group"))
     grouped = (classes.select("class_id", "set_hi", "set_lo", "least_doc").join(groups, "class_id", "left")
