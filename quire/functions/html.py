@@ -18,8 +18,11 @@ them per Arrow batch and does everything else with built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
+from quire.functions.text import WHITE_SPACE
+
 # HTML void elements: they never have content or an end tag.
 VOID_ELEMENTS = frozenset([
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
@@ -66,12 +69,7 @@ class Element:
         return "".join(parts)
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
-        self.open: list[Element] = [self.root]
-
+class _PageParser(HTMLParser):
     def parse_html_declaration(self, i):
         """Sections of an unknown kind (``<![...``) end at the next ``>``."""
         try:
@@ -80,6 +78,13 @@ class _TreeBuilder(HTMLParser):
             end = self.rawdata.find(">", i)
             return end + 1 if end >= 0 else len(self.rawdata)
 
+
+class _TreeBuilder(_PageParser):
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.root = Element("#document", {}, None)
+        self.open: list[Element] = [self.root]
+
     def handle_starttag(self, tag, attrs):
         parent = self.open[-1]
         node = Element(tag, _attr_dict(attrs), parent)
@@ -206,3 +211,75 @@ def card_details(html: str) -> list[tuple[int, str | None, str | None, int | Non
         out.append((pos, _card_title(node), price_el.text() if price_el is not None else None,
                     rating, avail.own_text() if avail is not None else None))
     return out
+
+
+# Elements that lay out a page, and so may hold one record each.
+CONTAINERS = frozenset("div section article aside nav main ul ol li table tr td".split())
+_NO_SPACE = dict.fromkeys(map(ord, WHITE_SPACE))
+
+
+class _ContainerReader(_PageParser):
+    """Collects the containers of a page as [path, start, end, chars]: the
+    names of the open containers down to it, its range of text pieces, and the
+    characters in them that aren't white space."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.found: list[list] = []
+        self.open: list[tuple[str, list]] = []
+        self.pieces: list[str] = []
+        self.chars = 0
+        self.raw = False
+
+    def handle_starttag(self, tag, attrs):
+        self.raw = tag in RAW_TEXT_ELEMENTS
+        if tag in CONTAINERS:
+            path = f"{self.open[-1][1][0]}/{tag}" if self.open else tag
+            self.found.append([path, len(self.pieces), None, -self.chars])
+            self.open.append((tag, self.found[-1]))
+
+    def handle_endtag(self, tag):
+        self.raw = False
+        if tag in CONTAINERS:
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i][0] == tag:
+                    self.end_from(i)
+                    return
+
+    def handle_data(self, data):
+        if not self.raw:
+            self.pieces.append(data)
+            self.chars += len(data.translate(_NO_SPACE))
+
+    def end_from(self, i: int) -> None:
+        for _, element in self.open[i:]:
+            element[2] = len(self.pieces)
+            element[3] += self.chars
+        del self.open[i:]
+
+
+def _containers(html: str) -> _ContainerReader:
+    reader = _ContainerReader()
+    reader.feed(html)
+    reader.close()
+    reader.end_from(0)
+    return reader
+
+
+def container_paths(html: str) -> list[tuple[str, int, int]]:
+    """(path, elements, characters) for each path of containers in a page.
+    White space doesn't count as characters."""
+    paths: dict[str, list[int]] = {}
+    for path, _, _, chars in _containers(html).found:
+        total = paths.setdefault(path, [0, 0])
+        total[0] += 1
+        total[1] += chars
+    return [(path, *total) for path, total in paths.items()]
+
+
+def texts_at(html: str, path: str) -> Iterator[str]:
+    """The raw text of each container with this path, in page order."""
+    reader = _containers(html)
+    for own, start, end, _ in reader.found:
+        if own == path:
+            yield "".join(reader.pieces[start:end])

@@ -7,6 +7,7 @@ folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators import catalogue, orders, search as search_ops
 from quire.operators.clusters import connected_components
@@ -18,6 +19,7 @@ from quire.plans import book_refresh, landing_csv, merge, publish, sinks
 from quire.session import fresh_dir, prepare
 from quire.sources import listing, search
 from quire.sources.pages import nav_link_records
+from quire.sources.records import page_records
 from quire.sources.tables import read_table
 
 DEFAULT_SEARCH_URL = "https://openlibrary.org/search.json"
@@ -232,3 +234,11 @@ def refresh_book_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return nav_link_records(_t(spark, data_dir, "pages"))
+
+
+def discover_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeating records, such as product cards, on the shop's listing pages and
+    on other web pages, without selectors for either."""
+    listed, others = (_t(spark, data_dir, name).select(F.lit(name).alias("source"), "page_id", "url", "html")
+                      for name in ("listing_pages", "pages"))
+    return page_records(listed.unionByName(others))
