@@ -164,6 +164,22 @@ def _scan(items: list[tuple[int | None, bytes]]):
     return scan
 
 
+def _with_ids(found: DataFrame, named: DataFrame) -> DataFrame:
+    """``found`` with the ids of all copies (``named``: _text, item_id) in
+    place of the hashes of texts. Each combination of texts is looked up once."""
+    hit = found.where(F.size("items") > 0)
+    ids = (hit.select(F.col("items").alias("_texts")).distinct().select("_texts", F.explode("_texts").alias("_text"))
+           .join(named, "_text").groupBy("_texts").agg(F.array_sort(F.collect_set("item_id")).alias("_ids")))
+    none = F.array().cast("array<bigint>")
+    hit = hit.join(ids, F.col("items") == F.col("_texts"), "left").withColumn("items", F.coalesce("_ids", none))
+    return found.where(F.size("items") == 0).unionByName(hit.select(*found.columns))
+
+
+def _without_ids(benchmark: DataFrame) -> DataFrame:
+    """``benchmark`` for jobs that only ask what is shared, not with which item."""
+    return benchmark.select(F.lit(None).cast("bigint").alias("item_id"), "text")
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` (with ``text``) plus what they share with ``benchmark``
     (``item_id``, ``text``): ``n_words``, ``n_hit`` (words inside shared
@@ -172,16 +188,24 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
 
     Null and empty texts have no words and are clean; items without words match
     nothing. An item with a null id marks words but isn't listed. Repeated rows
-    are judged each. An empty benchmark leaves every document clean.
+    are judged each. An empty benchmark leaves every document clean. Items that
+    repeat a text are all listed, but only one copy of the text is scanned for.
+    Columns of ``documents`` named like the new ones are replaced; ``_bytes``,
+    ``_texts`` and ``_ids`` are working names and left out.
     """
     spark = documents.sparkSession
     prepare(spark)
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("binary").alias("text"))
-    items = items.where("text is not null")
+    items = stored(benchmark.where("text is not null").select(
+        F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("binary").alias("text")), "items")
+    copied = not items.groupBy("text").agg(F.min("item_id").alias("a"), F.max("item_id").alias("b")).where("a < b").isEmpty()
+    if copied:  # each text is scanned for once, under its hash
+        named = items.select(F.xxhash64("text").alias("_text"), "item_id").where("item_id is not null").distinct()
+        items = items.select(F.xxhash64("text").alias("item_id"), "text")
+    items = items.distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + int(size) // (6 * BLOCK_WORDS)
     block = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    clash = {"n_words", "n_hit", "hits", "items", "contaminated", "_bytes"}
+    clash = {"n_words", "n_hit", "hits", "items", "contaminated", "_bytes", "_texts", "_ids"}
     current = documents.select(*[c for c in documents.columns if c not in clash]).withColumns({
         "_bytes": F.col("text").cast("binary"), "n_words": F.lit(0).cast("bigint"), "n_hit": F.lit(0).cast("bigint"),
         "hits": F.lit(None).cast("binary"), "items": F.lit(None).cast("array<bigint>")})
@@ -190,7 +214,10 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
         current = current.mapInArrow(_scan(own), current.schema)
         if k + 1 < blocks:
             current = stored(current, "passages")
-    return current.drop("_bytes").withColumn(
+    current = current.drop("_bytes")
+    if copied:
+        current = _with_ids(stored(current, "passages"), named)
+    return current.withColumn(
         "contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= COVERAGE_PERCENT * F.col("n_words")))
 
 
@@ -215,7 +242,7 @@ def cut_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFr
     """``documents`` without contaminated ones; from the others, the words of
     shared passages are cut. Other columns stay as they are, except that
     ``n_chars``, if there, follows the new text."""
-    found = find_benchmark_passages(wrapped(documents), benchmark).where("not contaminated")
+    found = find_benchmark_passages(wrapped(documents), _without_ids(benchmark)).where("not contaminated")
     kept = found.select("_document", "text", "hits")
     return unwrapped(kept.mapInArrow(_cut, kept.drop("hits").schema), documents.columns,
                      n_chars=F.length("text").cast("bigint"))
@@ -223,7 +250,7 @@ def cut_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFr
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without contaminated ones; the others stay untouched."""
-    return unwrapped(find_benchmark_passages(wrapped(documents), benchmark).where("not contaminated"), documents.columns)
+    return unwrapped(find_benchmark_passages(wrapped(documents), _without_ids(benchmark)).where("not contaminated"), documents.columns)
 
 
 def contamination_report(spark, data_dir: str) -> DataFrame:
