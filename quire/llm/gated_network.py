@@ -13,7 +13,7 @@ import numpy as np
 
 STATE = 24
 #: Steps that errors are carried back, and sequences trained side by side.
-WINDOW, LANES = 16, 128
+WINDOW, LANES = 16, 256
 #: States whose outputs are computed at once when scoring, about.
 SPAN = 1 << 15
 RATE, CLIP = 0.1, 1.0
@@ -31,9 +31,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _softmax(x: np.ndarray, place: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The logarithm of the probability at ``place``, and exponentials with
-    their sums."""
+def _total(x: np.ndarray) -> np.ndarray:
+    """Sums over rows, which a product finds sooner than ``sum``."""
+    return np.ones(len(x), x.dtype) @ x
+
+
+def _softmax(x: np.ndarray, bias: np.ndarray, place: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The logarithm of the probability at ``place`` for the outputs ``x`` and
+    their ``bias``, and exponentials with their sums. ``x`` is overwritten."""
+    x += bias
     at = x[place]
     np.exp(x, out=x)
     sums = x @ np.ones(x.shape[1], x.dtype)
@@ -72,27 +78,31 @@ class GatedNetwork:
         """Natural logarithms of the probability of ``target`` after the states
         ``h``. With ``learn`` also the gradients: for ``h`` and for outputs."""
         classes, p = self.word_class[target], self.p
-        rows = np.arange(len(target))
-        total, scores, sums = _softmax(h @ p["class"] + p["class_bias"], (rows, classes))
+        # Sorted by class, so each class is a slice.
         order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(len(self.first) + 1))
+        h, target, classes = h[order], target[order], classes[order]
+        cuts = np.searchsorted(classes, np.arange(len(self.first) + 1))
+        rows = np.arange(len(target))
+        total, error, sums = _softmax(h @ p["class"], p["class_bias"], (rows, classes))
         if learn:
-            error = scores / sums[:, None]
+            error *= np.reciprocal(sums)[:, None]
             error[rows, classes] -= 1
-            gradient = {"class": h.T @ error, "class_bias": error.sum(axis=0),
+            gradient = {"class": h.T @ error, "class_bias": _total(error),
                         "word": np.zeros_like(p["word"]), "word_bias": np.zeros_like(p["word_bias"])}
             back = error @ p["class"].T
         for k in np.flatnonzero(np.diff(cuts)).tolist():
-            own, words = order[cuts[k]:cuts[k + 1]], slice(self.first[k], self.until[k])
-            place = np.arange(len(own)), target[own] - self.first[k]
-            found, scores, sums = _softmax(h[own] @ p["word"][words].T + p["word_bias"][words], place)
+            own, words = slice(cuts[k], cuts[k + 1]), slice(self.first[k], self.until[k])
+            place = rows[:cuts[k + 1] - cuts[k]], target[own] - self.first[k]
+            found, error, sums = _softmax(h[own] @ p["word"][words].T, p["word_bias"][words], place)
             total[own] += found
             if learn:
-                error = scores / sums[:, None]
+                error *= np.reciprocal(sums)[:, None]
                 error[place] -= 1
-                gradient["word"][words], gradient["word_bias"][words] = error.T @ h[own], error.sum(axis=0)
+                gradient["word"][words], gradient["word_bias"][words] = error.T @ h[own], _total(error)
                 back[own] += error @ p["word"][words]
-        return (total, back, gradient) if learn else total
+        place = np.empty_like(order)
+        place[order] = rows
+        return (total[place], back[place], gradient) if learn else total[place]
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """For each text (word numbers), the natural logarithm of its
@@ -135,12 +145,12 @@ class GatedNetwork:
             h = self._learn(lanes[at:at + WINDOW + 1], h, seen)
 
     def _learn(self, words: np.ndarray, h: np.ndarray, seen: Weights) -> np.ndarray:
-        steps, kept = [], []
-        for word in words[:-1]:
-            h = h * (word != self.start)[:, None]
+        steps, kept, going = [], [], (words[:-1] != self.start)[..., None]
+        for word, on in zip(words[:-1], going, strict=True):
+            h = h * on
             before = h
             h, *parts = self._step(word, h)
-            steps.append((word, before, *parts))
+            steps.append((before, *parts))
             kept.append(h)
         target = words[1:].ravel()
         asked = target != self.start
@@ -149,21 +159,21 @@ class GatedNetwork:
         back = np.zeros_like(states)
         back[asked] = own
         back = back.reshape(len(steps), -1, STATE)
-        error, gates, keeps = np.zeros_like(h), [], np.zeros_like(self.p["keep"])
+        before, update, reset, fresh, kept_fresh = (np.stack(part) for part in zip(*steps, strict=True))
+        # What a state's error is multiplied by on its way to each gate.
+        to_fresh = update * (1 - fresh * fresh)
+        ways = np.concatenate([(fresh - before) * update * (1 - update), to_fresh * kept_fresh * reset * (1 - reset),
+                               to_fresh * reset], axis=2).reshape(len(steps), -1, 3, STATE)
+        stay, returned, error, errors = 1 - update, self.p["keep"].T.copy(), np.zeros_like(h), np.empty_like(back)
         for k in reversed(range(len(steps))):
-            word, before, update, reset, fresh, kept_fresh = steps[k]
-            error = error + back[k]
-            d_fresh = error * update * (1 - fresh * fresh)
-            d_update = error * (fresh - before) * update * (1 - update)
-            d_reset = d_fresh * kept_fresh * reset * (1 - reset)
-            read = np.concatenate([d_update, d_reset, d_fresh], axis=1)
-            keep = np.concatenate([d_update, d_reset, d_fresh * reset], axis=1)
-            gates.append(read)
-            keeps += before.T @ keep
-            error = (error * (1 - update) + keep @ self.p["keep"].T) * (word != self.start)[:, None]
-        which, place = np.unique(words[:-1][::-1].ravel(), return_inverse=True)
-        reads = np.zeros((len(which), 3 * STATE), np.float32)
-        np.add.at(reads, place, np.concatenate(gates))
+            error = errors[k] = error + back[k]
+            error = (error * stay[k] + (ways[k] * error[:, None]).reshape(len(h), -1) @ returned) * going[k]
+        keep = (ways * errors[:, :, None]).reshape(-1, 3 * STATE)
+        keeps = before.reshape(-1, STATE).T @ keep
+        keep[:, 2 * STATE:] = (to_fresh * errors).reshape(-1, STATE)
+        order = np.argsort(words[:-1], axis=None, kind="stable")
+        which, begins = np.unique(words[:-1].ravel()[order], return_index=True)
+        reads = np.add.reduceat(keep[order], begins, axis=0)
         size = 1 / len(h)
         self._change("read", which, reads * size, seen)
         for name, g in (("keep", keeps), *gradient.items()):

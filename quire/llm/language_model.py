@@ -30,12 +30,14 @@ from quire.session import prepare, stored
 #: their own, or are sent to the tasks with their counts. Others are joined on.
 OWN_WEIGHTS, SENT = 1 << 15, 1 << 19
 CLASSES = 64
-#: One in so many training texts trains the network, in rounds of like size.
-TRAINING_SHARE, ROUNDS = 8, 3
+#: Every training text trains the network in one of so many rounds of like size.
+ROUNDS = 6
 #: Tokens that a task trains on between two averages, about.
 TASK_TOKENS = 1_000_000
 #: Networks averaged by one task.
 AVERAGED = 16
+#: Word numbers, of which there are ``OWN_WEIGHTS`` and one for each form at most.
+NUMBER = np.uint16
 #: Longer words are known by a digest.
 LONGEST = 48
 
@@ -43,7 +45,7 @@ END = b""
 _MARK = np.isin(np.arange(256), list(b".,;:!?\"')"))
 FORMS = 4
 
-PARTLY = ("struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double, "
+PARTLY = ("struct<n_tokens: bigint, n_known: bigint, base_score: double, within: double, ids: binary, "
           "others: array<struct<word: binary, form: int>>>")
 
 
@@ -122,10 +124,30 @@ class Vocabulary:
 
 
 def _numbered(vocabulary: Vocabulary):
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [vocabulary.places(_words(t.as_py()))[0].astype(np.int32).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("round"), pa.array(ids, pa.binary())], ["round", "ids"])
+    """Texts as word numbers for the network, with what needs no network."""
+    def rows(texts: pa.Array) -> pa.Array:
+        words, sizes = [], []
+        for text in texts:
+            own = _words(text.as_py())
+            words += own
+            sizes.append(len(own))
+        number, place, others, forms = vocabulary.places(words)
+        ends, owner = np.cumsum(sizes, dtype=np.int64), np.repeat(np.arange(len(texts)), sizes)
+        known = place >= 0
+        base, within = (np.bincount(owner[known], of[place[known]], len(texts)) for of in (vocabulary.base, vocabulary.within))
+        n_known = np.bincount(owner[known], minlength=len(texts))
+        ids = [own.tobytes() for own in np.split(number.astype(NUMBER), ends[:-1])] if len(texts) else []
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.append(0, ends - np.cumsum(n_known)), pa.int32()),
+            pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array(forms, pa.int32())], ["word", "form"]))
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
+             pa.array(within, pa.float64()), pa.array(ids, pa.binary()), lists],
+            ["n_tokens", "n_known", "base_score", "within", "ids", "others"])
+
+    def number(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            yield rows(texts)
     return number
 
 
@@ -133,7 +155,7 @@ def _trained(network: GatedNetwork):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, size, total = [], 0, 0
         for ids in chain.from_iterable(b.column("ids") for b in batches):
-            texts.append(np.frombuffer(ids.as_py(), np.int32))
+            texts.append(np.frombuffer(ids.as_py(), NUMBER))
             size += len(texts[-1])
             if size >= TASK_TOKENS:
                 network.train(texts)
@@ -165,7 +187,7 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _learn(examples: DataFrame, network: GatedNetwork) -> None:
     """Train ``network`` on ``examples`` (``round``, ``ids``)."""
-    tokens = (examples.agg(F.sum(F.length("ids"))).first()[0] or 0) // 4
+    tokens = (examples.agg(F.sum(F.length("ids"))).first()[0] or 0) // NUMBER().nbytes
     tasks = -(-tokens // (ROUNDS * TASK_TOKENS))
     for k in range(ROUNDS if tokens else 0):
         own = examples.where(F.col("round") == k).coalesce(tasks)
@@ -179,29 +201,11 @@ def _learn(examples: DataFrame, network: GatedNetwork) -> None:
             at += old.size
 
 
-def _scored(vocabulary: Vocabulary, network: GatedNetwork):
-    def rows(texts: pa.Array) -> pa.Array:
-        words, sizes = [], []
-        for text in texts:
-            own = _words(text.as_py())
-            words += own
-            sizes.append(len(own))
-        number, place, others, forms = vocabulary.places(words)
-        ends, owner = np.cumsum(sizes, dtype=np.int64), np.repeat(np.arange(len(texts)), sizes)
-        known = place >= 0
-        base, within = (np.bincount(owner[known], of[place[known]], len(texts)) for of in (vocabulary.base, vocabulary.within))
-        score = network.score(np.split(number, ends[:-1]) if len(texts) else []) / np.log(10) + within
-        n_known = np.bincount(owner[known], minlength=len(texts))
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.append(0, ends - np.cumsum(n_known)), pa.int32()),
-            pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array(forms, pa.int32())], ["word", "form"]))
-        return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
-             pa.array(score, pa.float64()), lists], ["n_tokens", "n_known", "base_score", "score", "others"])
-
+def _scored(network: GatedNetwork):
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            yield rows(texts)
+            found = network.score([np.frombuffer(ids.as_py(), NUMBER) for ids in texts])
+            yield pa.array(found / np.log(10), pa.float64())
     return score
 
 
@@ -220,8 +224,8 @@ def score_texts(documents: DataFrame, folds: int = 7, fold: int = 2) -> DataFram
     """
     prepare(documents.sparkSession)
     text = F.col("text").cast("binary").alias("text")
-    training = documents.where(~in_fold("doc_id", folds, fold)).select("doc_id", text)
-    counts = stored(training.select("text").mapInArrow(_counted, "word binary, form int, n bigint")
+    training = documents.where(~in_fold("doc_id", folds, fold)).select(text)
+    counts = stored(training.mapInArrow(_counted, "word binary, form int, n bigint")
                     .groupBy("word").agg(F.max("form").alias("form"), F.sum("n").alias("count")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     mass = np.zeros(FORMS)
@@ -232,24 +236,25 @@ def score_texts(documents: DataFrame, folds: int = 7, fold: int = 2) -> DataFram
     vocabulary = Vocabulary([(bytes(r[0]), r[1], r[2]) for r in counts.where(sent).select("word", "form", "count").collect()],
                             total, distinct, mass)
     network = vocabulary.network()
-    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(TRAINING_SHARE * ROUNDS))
-    _learn(stored(training.select(turn.cast("int").alias("round"), "text").where(F.col("round") < ROUNDS)
-                  .mapInArrow(_numbered(vocabulary), "round int, ids binary"), "training-texts"), network)
-
-    found = F.arrow_udf(_scored(vocabulary, network), PARTLY)(text)
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     own = [c for c in documents.columns if c != "text" and c not in new]
-    rows = stored(documents.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("document"), found.alias("found"),
-                                   F.monotonically_increasing_id().alias("row")), "scored")
+    turn = F.when(~in_fold("doc_id", folds, fold), F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int"))
+    rows = stored(documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in own]).alias("document"), turn.alias("round"),
+        F.arrow_udf(_numbered(vocabulary), PARTLY)(text).alias("found"), F.monotonically_increasing_id().alias("row")), "numbered")
+    _learn(rows.where("round is not null").select("round", F.col("found.ids").alias("ids")), network)
+
     others = rows.select("row", F.explode("found.others").alias("other")).select("row", "other.*")
     count = F.coalesce("count", F.lit(0)) + 1
     of_form = F.element_at(F.array(*[F.lit(float(m + 1)) for m in mass]), F.col("form") + 1)
     added = (others.join(counts.where(~sent).select("word", "count"), "word", "left").groupBy("row").agg(
         F.count("count").alias("n_known"), F.sum(F.log10(count / F.lit(float(total + distinct + 1)))).alias("base_score"),
         F.sum(F.log10(count / of_form)).alias("score")))
-    both = {c: F.col(f"found.{c}") + F.coalesce(added[c], F.lit(0)) for c in ("n_known", "base_score", "score")}
+    rows = rows.select("row", "document", "found.n_tokens", "found.n_known", "found.base_score",
+                       (F.arrow_udf(_scored(network), "double")("found.ids") + F.col("found.within")).alias("score"))
+    both = {c: rows[c] + F.coalesce(added[c], F.lit(0)) for c in ("n_known", "base_score", "score")}
     return rows.join(added, "row", "left").select(
-        *[F.col("document").getField(c).alias(c) for c in own], "found.n_tokens", both["n_known"].alias("n_known"),
+        *[F.col("document").getField(c).alias(c) for c in own], "n_tokens", both["n_known"].alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"), both["base_score"].alias("base_score"), both["score"].alias("score"))
 
 

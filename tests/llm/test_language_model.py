@@ -62,7 +62,6 @@ def test_gradients(monkeypatch):
 
 def test_counts_and_learning(spark, monkeypatch):
     """Sentences of one grammar: counts are exact, and the network finds held-out ones likelier than counts alone do."""
-    monkeypatch.setattr(language_model, "TRAINING_SHARE", 1)
     monkeypatch.setattr(language_model, "SENT", 1 << 7)
     monkeypatch.setattr(language_model, "OWN_WEIGHTS", 1 << 6)
     monkeypatch.setattr(language_model, "AVERAGED", 1)
@@ -89,3 +88,18 @@ def test_counts_and_learning(spark, monkeypatch):
     held = [r for r in found if out(r["doc_id"]) and r["n_tokens"] > 5]
     assert len(held) > 30 and all(r["score"] > r["base_score"] for r in held)
     assert language_model.score_texts(table.limit(0)).count() == 0
+
+
+def test_every_training_text_trains(spark, monkeypatch):
+    """The network is trained on each token outside the fold once, and on no other."""
+    trained = []
+    learn = language_model._learn
+    monkeypatch.setattr(language_model, "_learn", lambda examples, network: (
+        trained.extend((r["round"], len(r["ids"])) for r in examples.collect()), learn(examples, network)))
+    rows = [(k, " ".join(["word"] * (k % 9))) for k in range(300)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    sizes = [k % 9 + 1 for k, _ in rows if zlib.crc32(str(k).encode()) % 7 != 2]
+    width = language_model.NUMBER().nbytes
+    assert sorted(n for _, n in trained) == sorted(width * n for n in sizes)
+    assert {r for r, _ in trained} == set(range(language_model.ROUNDS))
+    assert sum(n for _, n in trained) == width * found["train_tokens"]
