@@ -166,10 +166,11 @@ def id_versions(txn: DataFrame) -> DataFrame:
 
     Copies of a line are collapsed first (one row per file line); the
     per-id aggregate then needs a single distinct count, which Spark plans
-    as two hash aggregates instead of expanding every row per distinct.
+    as two hash aggregates instead of expanding every row per distinct. All
+    groups are parts of an id, so rows are shuffled by it once.
     """
     content = F.struct("product", "price", "quantity", "date")
-    per_line = txn.groupBy("txn_id", "source_file", "line_no").agg(
+    per_line = txn.repartition("txn_id").groupBy("txn_id", "source_file", "line_no").agg(
         F.first(content).alias("content"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"))

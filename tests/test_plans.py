@@ -30,3 +30,14 @@ def test_search_docs_are_parsed_in_the_jvm(spark):
 def test_revenue_scan_reads_four_columns(spark):
     plan = _plan(revenue.monthly_product_revenue(_table(spark, "txn_input")))
     assert "ReadSchema: struct<product:string,price:string,quantity:bigint,date:string>" in plan
+
+
+def test_id_versions_shuffle_once(spark):
+    """All groupings of versions are within an id, so rows move once."""
+    from quire.operators.transactions import id_versions
+    rows = spark.range(100).selectExpr(
+        "id % 40 as txn_id", "'p' as product", "cast(id % 3 as string) as price", "1L as quantity", "'2024-01-01' as date",
+        "'f' as source_file", "cast(id as int) as line_no", "timestamp'2024-01-02' as landed_at")
+    found = id_versions(rows)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r["versions"], r["lines"]) for r in found.collect()} == {(3, 3), (2, 2)}
