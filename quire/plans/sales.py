@@ -102,8 +102,9 @@ def merge_transactions_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the export into a table keyed by txn_id, one batch per landing
     year (in landed_at order); the latest delivered version of each id wins."""
     root = fresh_dir(spark, "transactions_by_id")
-    target = merge.KeyedTable(root, ["txn_id"], merge.newest("landed_at", "source_file", "line_no"))
     txn = _txn(spark, data_dir)
+    target = merge.KeyedTable(root, ["txn_id"], merge.newest("landed_at", "source_file", "line_no"),
+                              merge.buckets_for(txn.count()))
     for batch in merge.batches_by_year(txn, "landed_at"):
         target.merge(batch)
     return target.read(spark)
