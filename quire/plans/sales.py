@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators import revenue, transactions as tx
 from quire.operators.landed_exports import landed_differences
 from quire.plans import landing_csv, merge, publish, sinks
-from quire.session import fresh_dir
+from quire.session import fresh_dir, small_tasks
 from quire.sources.tables import read_table
 
 
@@ -66,7 +66,8 @@ def txn_id_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the de-duplicated lines as a table and return it read back."""
     out = fresh_dir(spark, "transaction_lines")
-    return publish.write_table(tx.distinct_lines(_txn(spark, data_dir)), out)
+    with small_tasks(spark):
+        return publish.write_table(tx.distinct_lines(_txn(spark, data_dir)), out)
 
 
 def validate_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
