@@ -9,7 +9,7 @@ from quire.plans import sales, sinks
 from quire.session import SMALL_TASKS
 
 
-@pytest.mark.parametrize("job", ["dedup_transaction_lines"])
+@pytest.mark.parametrize("job", ["dedup_transaction_lines", "validate_transaction_rows"])
 def test_job_has_small_tasks(spark, monkeypatch, job):
     write, seen = sinks.write_parquet, []
 
