@@ -4,6 +4,7 @@ differences, and whether it learns."""
 import collections
 import math
 import random
+import resource
 import zlib
 
 import numpy as np
@@ -60,6 +61,16 @@ def test_gradients(monkeypatch):
             assert whole[at] == pytest.approx((more - less) / 2e-5, abs=1e-4), name
 
 
+def test_training_reuses_memory():
+    """Arrays of one step stay in the process for the next one, instead of being paged in each time."""
+    network = GatedNetwork(np.ones(2000), np.arange(0, 2000, 50), np.ones(4))
+    texts = [np.random.default_rng(k).integers(0, 2000, 400) for k in range(200)]
+    network.train(texts)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    network.train(texts)
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before < 5000
+
+
 def test_counts_and_learning(spark, monkeypatch):
     """Sentences of one grammar: counts are exact, and the network finds held-out ones likelier than counts alone do."""
     monkeypatch.setattr(language_model, "SENT", 1 << 7)
