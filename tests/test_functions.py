@@ -36,6 +36,23 @@ def test_date_value_rules(spark):
     assert got == [d, d, d, d, None, None, None, None, None, None, None, None, None]
 
 
+def test_values_with_any_line_end_or_space_around_them(spark):
+    around = ["\n", "\r\n", "\u0085", "\u2028", "\u3000"]
+    assert _one(spark, text.price_value, [f"7.5{s}" for s in around] + [f"{s}7.5" for s in around]) == [7.5] * 10
+    day = dt.date(2024, 2, 29)
+    assert _one(spark, text.date_value, [f"2024-02-29{s}" for s in around] + [f"{s}2024-02-29" for s in around]) == [day] * 10
+    assert _one(spark, text.price_value, ["7\n5", "7.\n"]) == [None, None]
+
+
+def test_plain_values_are_not_stripped_first(spark):
+    """Stripping takes longer than all else, and hardly any value needs it."""
+    df = spark.createDataFrame([("2024-02-29",)], "v string")
+    for value in (text.price_value, text.date_value):
+        plan = df.select(value("v").alias("x"))._jdf.queryExecution().analyzed().toString()
+        first = plan[plan.index("CASE WHEN"):].split(" THEN ")[0]
+        assert "RLIKE" in first and "trim(" not in first
+
+
 def test_name_key_folds_case_and_unicode_space(spark):
     got = _one(spark, text.name_key,
                ["Wireless  Headset", "\twireless headset ", "WIRELESS HEADSET", "", "   ",

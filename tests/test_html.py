@@ -2,8 +2,9 @@
 
 import os
 import re
+from html.parser import HTMLParser
 
-from quire.functions.html import nav_links, product_cards
+from quire.functions.html import _PageParser, nav_links, parse, product_cards
 from quire.sources import listing
 from quire.sources.tables import read_table
 
@@ -37,6 +38,25 @@ def test_unclosed_element_ends_with_its_parent():
     assert product_cards(html) == [(1, None, "£1.00x", True)]
 
 
+def test_runs_of_plain_tags_are_read_at_once_and_alike(monkeypatch):
+    """The reader leaves only unusual tags to the standard rules, and gives
+    the tree that those give for the whole page."""
+    standard = []
+    rules = HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: standard.append(i) or rules(self, i))
+    # A made-up page; the title with an entity and the script are unusual.
+    page = ('<ol class="row"><li><h3><a title="Tom &amp; Jerry">Tom &amp; J</a></h3>\n</li><script>"<b>"</script>'
+            + '<li class="a b"><p>1 &lt; 2</p><br></li>' * 50 + "</ol>")
+
+    def tree(node):
+        return node if isinstance(node, str) else (node.tag, node.attrs, [tree(c) for c in node.children])
+
+    fast = tree(parse(page))
+    assert len(standard) == 2
+    monkeypatch.setattr(_PageParser, "parse_starttag", HTMLParser.parse_starttag)
+    assert fast == tree(parse(page)) and len(standard) > 150
+
+
 NAV = """<html><head><title>t</title><script>var t="</p><nav><li><a href='x'>no</a>";</script></head>
 <body><nav><ul><li><a href="/one">One&nbsp;&amp;  two</a></li>
 <li><a href="/b?x=1&amp;y=2"><b>Bold</b>
